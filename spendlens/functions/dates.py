@@ -28,5 +28,5 @@ def parse_iso_date(text_col: str | Column) -> Column:
     """A date from 'YYYY-MM-DD' text (an optional ' HH:MM:SS' is ignored) naming a real
     calendar day; any other text or null gives null rather than an error."""
     col = F.col(text_col) if isinstance(text_col, str) else text_col
-    day = F.try_to_date(F.substring(col, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
     return F.when(col.rlike(ISO_DATE_PATTERN), day)
