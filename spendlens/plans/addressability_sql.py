@@ -225,3 +225,9 @@ FISCAL_YEAR_ROW_COUNTS_SQL = """
 SELECT CAST(year(date_signed + INTERVAL 3 MONTH) AS INTEGER) AS fy, COUNT(*),
        CAST(SUM(dollars_obligated) AS DECIMAL(28,2))
 FROM award_actions GROUP BY fy"""
+
+STREAM_SIGNATURE_SPEND_SQL = f"""
+WITH {RECODED}
+SELECT {SIG_COLS}, COUNT(*), CAST(SUM(dollars_obligated) AS DECIMAL(28,2))
+FROM test WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIG)}
+GROUP BY {SIG_COLS}"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Columns of one transaction version in the archive, in stored order.
 ACTION_COLUMNS = [
@@ -15,6 +16,18 @@ ACTION_COLUMNS = [
 ]
 
 
+_ACTION_TYPES = {
+    "action_id": T.LongType(),
+    "last_modified": T.TimestampType(),
+    "date_signed": T.DateType(),
+    "dollars_obligated": T.DecimalType(18, 2),
+}
+
+# Declared schema of the archive, needed where Parquet files are read as a stream.
+ACTION_SCHEMA = T.StructType([T.StructField(c, _ACTION_TYPES.get(c, T.StringType()), True)
+                              for c in ACTION_COLUMNS])
+
+
 def read_parquet(spark: SparkSession, path: str, name: str | None = None, cache: bool = False) -> DataFrame:
     """Read a Parquet file or folder; optionally register it under `name`, replacing any
     earlier table of that name, and cache it."""
