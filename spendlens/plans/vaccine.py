@@ -16,7 +16,10 @@ from spendlens.functions.dates import fiscal_year
 from spendlens.functions.labels import probability_to_label
 from spendlens.ml import cohort as C
 from spendlens.ml.encode import level_vocabulary
-from spendlens.ml.evaluate import evaluate_probabilities
+from spendlens.ml.evaluate import classification_summary, evaluate_probabilities
+from spendlens.ml.kernel import fit_kernel_svm
+from spendlens.ml.knn import knn_predict
+from spendlens.ml.selection import shadow_feature_selection
 from spendlens.ml.svm import fit_calibrated_svm, fit_calibrated_weighted, fit_linear_svm, holdout_flag
 from spendlens.operators.folds import assign_folds
 from spendlens.operators.periods import Period, date_range
@@ -136,3 +139,75 @@ def vaccine_cv_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall, F1 and AUC of the out-of-fold
     probabilities."""
     return evaluate_probabilities(vaccine_cv_svm(spark, source_dir, show=False))
+
+
+def feature_selection(spark: SparkSession, source_dir: str, output_dir: str | None = None, **options):
+    """Shadow-feature selection of the five candidate columns over the labelled cohort; the
+    per-run importance history is written as a table."""
+    rows = labeled_cohort(spark, source_dir).withColumnRenamed("vaccine", "label")
+    result = shadow_feature_selection(rows, C.CANDIDATE_FEATURES, **options)
+    out = output_dir or fresh_dir(spark, "vaccine_feature_selection")
+    result.history.write.parquet(f"{out}/importance_history")
+    result.decisions.write.parquet(f"{out}/decisions")
+    return spark.read.parquet(f"{out}/decisions"), spark.read.parquet(f"{out}/importance_history")
+
+
+def vaccine_feature_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of five categorical columns predict the label better than shuffled copies:
+    decision, runs and median, minimum and maximum finite importance per feature."""
+    return feature_selection(spark, source_dir)[0]
+
+
+def importance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-run importance of each candidate feature and of the shadow summary attributes."""
+    return feature_selection(spark, source_dir)[1]
+
+
+def year_ahead(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    train, score = C.year_ahead_frames(read_award_actions(spark, source_dir))
+    return train.withColumnRenamed("vaccine", "label").cache(), score.drop("vaccine")
+
+
+def kernel_svm_predictions(train: DataFrame, score: DataFrame) -> DataFrame:
+    return fit_kernel_svm(train, C.YEAR_AHEAD_FEATURES).predict(score)
+
+
+def vaccine_kernel_svm_year_ahead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A radial-kernel SVM (random Fourier features) trained on fiscal 2016 cohort rows
+    scores fiscal 2017 rows."""
+    train, score = year_ahead(spark, source_dir)
+    return kernel_svm_predictions(train, score).select(*ROW_KEY, "predicted")
+
+
+def vaccine_knn_year_ahead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nearest neighbours among fiscal 2016 rows score fiscal 2017 rows; k chosen on
+    held-out training rows."""
+    train, score = year_ahead(spark, source_dir)
+    return knn_predict(train, score, C.YEAR_AHEAD_FEATURES, ROW_KEY).select(*ROW_KEY, "predicted", "k")
+
+
+def vaccine_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The year-ahead classifiers judged on fiscal 2017 rows against their keyword labels."""
+    actions = read_award_actions(spark, source_dir)
+    train, score = year_ahead(spark, source_dir)
+    truth = C.scoring_truth(actions).select(*ROW_KEY, F.col("vaccine").alias("label"))
+    linear = fit_linear_svm(train, C.YEAR_AHEAD_FEATURES).margins(score)
+    predictions = {
+        "kernel_svm": kernel_svm_predictions(train, score).select(*ROW_KEY, "predicted"),
+        "knn": knn_predict(train, score, C.YEAR_AHEAD_FEATURES, ROW_KEY).select(*ROW_KEY, "predicted"),
+        "linear_svm": linear.select(*ROW_KEY, (F.col("margin") > 0).cast("int").alias("predicted")),
+    }
+    positives = truth.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
+    majority = None
+    if positives.n:
+        majority = max(positives.pos, positives.n - positives.pos) / positives.n
+    rows = []
+    for name, pred in predictions.items():
+        # Copies share a row key, so predictions are deduplicated by key before judging.
+        judged = truth.join(pred.dropDuplicates(ROW_KEY), ROW_KEY)
+        summary = classification_summary(judged)
+        rows.append(summary.select(F.lit(name).alias("model"),
+                                   (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("row_count"),
+                                   "accuracy", "precision_ratio", "recall",
+                                   F.lit(majority).cast("double").alias("majority_share")))
+    return reduce(DataFrame.unionByName, rows)
