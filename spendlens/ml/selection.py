@@ -91,6 +91,17 @@ def _with_shadows(indexed: DataFrame, features: list[str], run: int, seed: int,
         *[F.col(SHADOW_PREFIX + f).alias(SHADOW_PREFIX + f, metadata=indexed.schema[f].metadata) for f in features])
 
 
+def importance_summary(history: DataFrame) -> DataFrame:
+    """Per attribute of a (run, feature, importance) history: the number of runs with a
+    finite importance and the median, minimum and maximum of those importances."""
+    finite = history.where(~F.col("importance").isin(float("inf"), float("-inf")) & ~F.isnan("importance"))
+    return finite.groupBy("feature").agg(
+        F.count(F.lit(1)).cast("int").alias("runs"),
+        F.median("importance").alias("median_importance"),
+        F.min("importance").alias("min_importance"),
+        F.max("importance").alias("max_importance"))
+
+
 def shadow_feature_selection(rows: DataFrame, features: list[str], label: str = "label",
                              max_runs: int = 100, alpha: float = 0.01, num_trees: int = 50,
                              max_depth: int = 8, max_levels: int = 1024, seed: int = 7,
@@ -162,12 +173,7 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
 
     history = spark.createDataFrame(pd.DataFrame(state.history, columns=["run", "feature", "importance"]),
                                     "run int, feature string, importance double")
-    finite = history.where(~F.col("importance").isin(float("inf"), float("-inf")))
-    stats = finite.groupBy("feature").agg(
-        F.count(F.lit(1)).cast("int").alias("runs"),
-        F.median("importance").alias("median_importance"),
-        F.min("importance").alias("min_importance"),
-        F.max("importance").alias("max_importance"))
+    stats = importance_summary(history)
     decided = spark.createDataFrame([(f, state.decision[f]) for f in features], "feature string, decision string")
     decisions = decided.join(stats, "feature", "left").select(
         "feature", "decision", F.coalesce("runs", F.lit(0)).alias("runs"),
