@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.ml.svm import ROWS_PER_PARTITION
+
 _TWO_52 = float(2 ** 52)
 
 
@@ -92,14 +94,16 @@ class KernelSvm:
 
 def fit_kernel_svm(train: DataFrame, features: list[str], label: str = "label", cost: float = 1.0,
                    dims: int = 256, gamma: float = 0.5, seed: int = 11, max_iter: int = 100,
-                   tol: float = 1e-4) -> KernelSvm:
+                   tol: float = 1e-3) -> KernelSvm:
     """Fit on distinct (features, label) tuples weighted by row counts."""
     weighted = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight")).cache()
     stats = weighted.agg(F.sum("weight").alias("n"), F.min(label).alias("lo"), F.max(label).alias("hi")).first()
     fourier = fit_fourier_map(weighted, features, dims, gamma, seed)
     if stats.lo == stats.hi:
         return KernelSvm(fourier, None, int(stats.lo))
-    mapped = fourier.transform(weighted).select("rff", label, "weight").coalesce(1).cache()
+    # Iterations cost one job each; keep as few partitions as the tuple count needs.
+    parts = max(1, -(-weighted.count() // ROWS_PER_PARTITION))
+    mapped = fourier.transform(weighted).select("rff", label, "weight").coalesce(parts).cache()
     svc = LinearSVC(featuresCol="rff", labelCol=label, weightCol="weight", regParam=1.0 / (cost * stats.n),
                     standardization=False, maxIter=max_iter, tol=tol)
     model = svc.fit(mapped)

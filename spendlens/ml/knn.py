@@ -62,19 +62,44 @@ def _distance(features: list[str]) -> Column:
     return total
 
 
+def _votes_for(cands: Column, head: Column, k: int, settle_all: bool) -> tuple[Column, Column, Column]:
+    """(d_k, positives, negatives) for one k from a query's sorted candidate array.
+
+    Each candidate carries at least one row, so the first k sorted candidates decide d_k:
+    the least distance whose running row count reaches k. Every candidate at distance at
+    most d_k votes, ties included."""
+    running = F.transform(head, lambda x, i: F.struct(
+        x["dist"].alias("dist"),
+        F.aggregate(F.slice(head, 1, i + 1), F.lit(0).cast("long"), lambda acc, y: acc + y["pos"] + y["neg"]).alias("cum")))
+    d_k = F.try_element_at(F.filter(running, lambda e: e["cum"] >= k), F.lit(1))["dist"]
+    if settle_all:
+        d_k = F.coalesce(d_k, F.array_max(F.transform(cands, lambda x: x["dist"])))
+    chosen = F.filter(cands, lambda x: x["dist"] <= d_k)
+    pos = F.aggregate(chosen, F.lit(0).cast("long"), lambda acc, x: acc + x["pos"])
+    neg = F.aggregate(chosen, F.lit(0).cast("long"), lambda acc, x: acc + x["neg"])
+    return d_k, pos, neg
+
+
 def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], ks=CANDIDATE_K,
                     widths=GRID_WIDTHS) -> DataFrame:
     """For each distinct query tuple (columns q_<f>) and each k: positive and negative
     counts among its k nearest training tuples (columns t_<f>, pos, neg), ties included.
-    Returns (q_<f>..., k, pos, neg)."""
+    Returns (q_<f>..., k, pos, neg).
+
+    Each round joins pending queries to the training tuples of their neighbouring cells and
+    gathers each query's candidates, sorted by distance, into one array; k-th distances and
+    votes are then array functions on that row. Rounds are materialised one at a time and
+    stop as soon as no query is pending."""
     k_max = max(ks)
     q_cols = [f"q_{f}" for f in features]
     t_cols = [f"t_{f}" for f in features]
-    pending = queries.select(*q_cols).distinct()
-    settled = []
+    pending = queries.select(*q_cols).distinct().cache()
     neighbours = itertools.product((-1, 0, 1), repeat=len(features))
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in neighbours])
+    settled = []
     for i, h in enumerate(widths):
+        if pending.isEmpty():
+            break
         last = i == len(widths) - 1
         cells = train.select(*t_cols, "pos", "neg",
                              *[F.floor(F.col(c) / h).cast("long").alias(f"c{j}") for j, c in enumerate(t_cols)])
@@ -82,30 +107,27 @@ def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], k
             *q_cols, *[(F.floor(F.col(c) / h).cast("long") + F.col("_off")[j]).alias(f"c{j}")
                        for j, c in enumerate(q_cols)])
         cand = probes.join(cells, [f"c{j}" for j in range(len(features))]).select(
-            *q_cols, "pos", "neg", _distance(features).alias("dist"))
-        by_query = Window.partitionBy(*q_cols).orderBy("dist").rangeBetween(Window.unboundedPreceding, 0)
-        cand = cand.withColumn("cum", F.sum(F.col("pos") + F.col("neg")).over(by_query)).cache()
-        reach = cand.groupBy(*q_cols).agg(F.min(F.when(F.col("cum") >= k_max, F.col("dist"))).alias("d_max"))
-        done = reach if last else reach.where(F.col("d_max") <= F.lit(h))
-        settled.append(cand.join(done.select(*q_cols), q_cols, "left_semi"))
+            *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
+        gathered = cand.groupBy(*q_cols).agg(F.sort_array(F.collect_list("cand")).alias("cands"))
+        head = F.slice("cands", 1, k_max)
+        columns = [*q_cols]
+        for k in ks:
+            d_k, pos, neg = _votes_for(F.col("cands"), head, k, last)
+            columns += [d_k.alias(f"d_{k}"), pos.alias(f"pos_{k}"), neg.alias(f"neg_{k}")]
+        voted = gathered.select(*columns)
+        done = voted if last else voted.where(F.col(f"d_{k_max}") <= F.lit(h))
+        done = done.cache()
+        settled.append(done)
         if last:
             break
         # Unsettled queries, those with no candidate at all included, try a coarser grid.
         pending = pending.join(done.select(*q_cols), q_cols, "left_anti").cache()
-    cand = settled[0]
-    for s in settled[1:]:
-        cand = cand.unionByName(s)
-    votes = []
-    for k in ks:
-        d_k = cand.groupBy(*q_cols).agg(
-            F.coalesce(F.min(F.when(F.col("cum") >= k, F.col("dist"))), F.max("dist")).alias("d_k"))
-        within = cand.join(d_k, q_cols).where(F.col("dist") <= F.col("d_k"))
-        votes.append(within.groupBy(*q_cols).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-                     .withColumn("k", F.lit(k)))
-    out = votes[0]
-    for v in votes[1:]:
-        out = out.unionByName(v)
-    return out
+    result = settled[0]
+    for part in settled[1:]:
+        result = result.unionByName(part)
+    per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"pos_{k}").alias("pos"),
+                                         F.col(f"neg_{k}").alias("neg")) for k in ks]))
+    return result.select(*q_cols, per_k.alias("v")).select(*q_cols, "v.k", "v.pos", "v.neg")
 
 
 def _query_tuples(df: DataFrame, features: list[str]) -> DataFrame:

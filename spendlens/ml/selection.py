@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 OTHER_LEVEL = "\u0000other"
 SHADOW_PREFIX = "shadow_"
+ROWS_PER_RUN_PARTITION = 250_000
 
 
 @dataclass
@@ -110,8 +111,10 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
     the median, minimum and maximum of its finite importances, and the per-run history
     (features plus shadowMax, shadowMean and shadowMin, -infinity once decided).
 
-    Runs go in batches of `parallel_runs` concurrent forests; decisions made within a
-    batch apply from the next batch on."""
+    No decision is possible before the binomial tail of a run of straight hits (or misses)
+    drops below the corrected level, so the first batch runs that many forests at once;
+    later batches run `parallel_runs` concurrent forests. Decisions made within a batch
+    apply from the next batch on."""
     spark: SparkSession = rows.sparkSession
     base = pool_levels(rows.select(*features, label), features, max_levels)
     indexer = StringIndexer(inputCols=features, outputCols=[f"{f}__i" for f in features],
@@ -122,12 +125,14 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
                              F.col(label).cast("double").alias("label"),
                              F.monotonically_increasing_id().alias("_row"))
     indexed = indexed.checkpoint(eager=True)
-    partitions = partitions or max(1, indexed.rdd.getNumPartitions())
+    # Several forests share the cores, so each run's rows use few partitions.
+    partitions = partitions or max(1, -(-indexed.count() // ROWS_PER_RUN_PARTITION))
     level_counts = indexed.agg(*[F.max(f).alias(f) for f in features]).first()
     max_bins = int(max(32, max(v or 0 for v in level_counts) + 2))
 
     state = _State(features, {f: 0 for f in features}, {f: 0 for f in features}, {f: "Tentative" for f in features})
     threshold = alpha / len(features)
+    first_batch = next(n for n in range(1, max_runs + 1) if 0.5 ** n < threshold) if max_runs else 0
 
     def one_run(run: int, active: list[str]) -> dict[str, float]:
         data = _with_shadows(indexed, active, run, seed, partitions).cache()
@@ -146,7 +151,8 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
         undecided = [f for f in features if state.decision[f] == "Tentative"]
         if not undecided:
             break
-        batch = list(range(run + 1, min(max_runs, run + parallel_runs) + 1))
+        size = first_batch if run == 0 else parallel_runs
+        batch = list(range(run + 1, min(max_runs, run + size) + 1))
         with ThreadPoolExecutor(max_workers=len(batch)) as pool:
             results = list(pool.map(lambda r: one_run(r, active), batch))
         for r, imp in zip(batch, results):

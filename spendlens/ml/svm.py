@@ -49,7 +49,7 @@ class LinearSvm:
 
 
 def fit_linear_svm(df: DataFrame, features: list[str], label: str = "label", cost: float = 1.0,
-                   weight: str | None = None, max_iter: int = 100, tol: float = 1e-4) -> LinearSvm:
+                   weight: str | None = None, max_iter: int = 100, tol: float = 1e-3) -> LinearSvm:
     """Fit on the distinct (features, label) tuples weighted by their row counts (or by an
     existing `weight` column, for frames collapsed already): the same objective as the
     rows themselves, on far fewer rows."""

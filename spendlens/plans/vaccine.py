@@ -20,7 +20,7 @@ from spendlens.ml.evaluate import classification_summary, evaluate_probabilities
 from spendlens.ml.kernel import fit_kernel_svm
 from spendlens.ml.knn import knn_predict
 from spendlens.ml.selection import shadow_feature_selection
-from spendlens.ml.svm import fit_calibrated_svm, fit_calibrated_weighted, fit_linear_svm, holdout_flag
+from spendlens.ml.svm import CalibratedSvm, fit_calibrated_svm, fit_linear_svm, fit_sigmoid, holdout_flag
 from spendlens.operators.folds import assign_folds
 from spendlens.operators.periods import Period, date_range
 from spendlens.session import fresh_dir
@@ -98,23 +98,30 @@ def svm_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_validated_probabilities(rows: DataFrame, features: list[str], k: int = FOLDS,
-                                  parallelism: int = 5) -> DataFrame:
-    """Out-of-fold probabilities: for each fold, a calibrated SVM fit on the other folds
-    scores that fold.
+                                  parallelism: int = 16) -> DataFrame:
+    """Out-of-fold probabilities: for each fold, an SVM fit on the other folds scores that
+    fold, through a sigmoid fitted on margins of held-out rows of those other folds from a
+    second SVM that did not see them.
 
     Rows are collapsed once to (features, label, fold, held-out flag) with counts, so every
-    fit reads a table the size of the distinct feature tuples; fold fits run as concurrent
-    Spark jobs."""
+    fit reads a table the size of the distinct feature tuples. The 2k SVM fits are
+    independent and run as concurrent Spark jobs, as do the k sigmoid fits."""
     rows = rows.withColumn("holdout", holdout_flag(ROW_KEY))
     weighted = (rows.groupBy(*features, "label", "fold", "holdout")
                 .agg(F.count(F.lit(1)).cast("double").alias("weight")).cache())
+    folds = list(range(1, k + 1))
 
-    def one_fold(fold: int) -> DataFrame:
-        model = fit_calibrated_weighted(weighted.where(F.col("fold") != fold), features)
-        return model.probabilities(rows.where(F.col("fold") == fold))
+    def others(fold: int) -> DataFrame:
+        return weighted.where(F.col("fold") != fold)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(one_fold, range(1, k + 1)))
+        finals = {f: pool.submit(fit_linear_svm, others(f), features, "label", 1.0, "weight") for f in folds}
+        inners = {f: pool.submit(fit_linear_svm, others(f).where(~F.col("holdout")), features, "label", 1.0, "weight")
+                  for f in folds}
+        sigmoids = {f: pool.submit(lambda f=f: fit_sigmoid(inners[f].result().margins(
+                        others(f).where(F.col("holdout"))), label="label", weight="weight")) for f in folds}
+        models = {f: CalibratedSvm(finals[f].result(), sigmoids[f].result()) for f in folds}
+    parts = [models[f].probabilities(rows.where(F.col("fold") == f)) for f in folds]
     return reduce(DataFrame.unionByName, parts)
 
 
