@@ -46,17 +46,28 @@ def contract_totals(test: DataFrame, by: tuple[str, ...] = (), amount: str = AMO
                  F.count(F.lit(1)).alias("row_count")))
 
 
+def spend_cells(test: DataFrame, by: tuple[str, ...] = (), amount: str = AMOUNT) -> DataFrame:
+    """Test spend summed per (contract_name, by..., signature), with the number of null
+    amounts. Both the actual and the addressable totals are sums over these cells, so the
+    test rows are scanned and shuffled once, and partial aggregation collapses any hot
+    contract or signature before the shuffle."""
+    return (test.groupBy("contract_name", *by, *SIGNATURE)
+            .agg(F.sum(amount).alias("spend"),
+                 F.count(F.when(F.col(amount).isNull(), 1)).alias("null_amounts")))
+
+
 def addressable_spend(matrix: DataFrame, test: DataFrame, by: tuple[str, ...] = (),
-                      amount: str = AMOUNT, propagate_nulls: bool = False) -> DataFrame:
+                      amount: str = AMOUNT, propagate_nulls: bool = False,
+                      cells: DataFrame | None = None) -> DataFrame:
     """Per matrix contract (and `by` columns of the test rows): the summed test spend whose
     signature is in that contract's matrix, each test row once per contract.
 
     The matrix is deduplicated here, so repeated or injected rows add nothing. With
     `propagate_nulls`, one null amount among the matched rows makes the total null."""
     keys = complete_signatures(matrix).select("contract_name", *SIGNATURE).distinct()
-    spend = (test.groupBy(*by, *SIGNATURE)
-             .agg(F.sum(amount).alias("spend"),
-                  F.count(F.when(F.col(amount).isNull(), 1)).alias("null_amounts")))
+    cells = cells if cells is not None else spend_cells(test, by, amount)
+    spend = (cells.groupBy(*by, *SIGNATURE)
+             .agg(F.sum("spend").alias("spend"), F.sum("null_amounts").alias("null_amounts")))
     joined = keys.join(spend, SIGNATURE)
     total: Column = F.sum("spend")
     if propagate_nulls:
@@ -78,9 +89,10 @@ def addressable_report(training: DataFrame, test: DataFrame, contracts: DataFram
         matrix = addressability_matrix(training, contracts=names)
     else:
         matrix = matrix.join(names, "contract_name", "left_semi")
-    market = addressable_spend(matrix, test, by=by, amount=amount)
-    actual = (test.join(names, "contract_name", "left_semi").groupBy("contract_name", *by)
-              .agg(F.sum(amount).cast(MONEY).alias("actual_obligations")))
+    cells = spend_cells(test, by, amount)
+    market = addressable_spend(matrix, test, by=by, amount=amount, cells=cells)
+    actual = (cells.join(names, "contract_name", "left_semi").groupBy("contract_name", *by)
+              .agg(F.sum("spend").cast(MONEY).alias("actual_obligations")))
     base = contracts
     for name in by:
         values = (by_values or {}).get(name)

@@ -104,7 +104,11 @@ def archive_yearly_addressable(spark: SparkSession, source_dir: str) -> DataFram
 def gsa_report_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The GSA report on current transaction versions only: each action_id reduced to its
     row with the greatest last_modified before anything else."""
-    current = recode_flags(latest_versions(read_award_actions(spark, source_dir)))
+    # Only the report's columns travel through the reduction; rows tied on (action_id,
+    # last_modified) are copies, so projecting first keeps the same winners.
+    needed = ["action_id", "last_modified", "date_signed", "dollars_obligated", "contract_name",
+              "managing_agency", *SIGNATURE]
+    current = recode_flags(latest_versions(read_award_actions(spark, source_dir).select(*needed)))
     training, test = periods.split_periods(current)
     return reports.addressable_report(training, test, reports.agency_contracts(training, "GSA"))
 
