@@ -22,6 +22,8 @@ from spendlens.sources.tables import write_table
 
 # The single contract examined by the one-contract jobs unless another is named.
 DEFAULT_CONTRACT = "OMNIBUS SUPPLY SCHEDULE"
+# Fiscal years in the training period.
+TRAINING_YEARS = 3
 MONEY = reports.MONEY
 
 
@@ -131,6 +133,54 @@ def bic_contract_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.bic_contracts(training)
 
 
+def contract_capture_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The GSA report with each contract's actual spend as a share of its addressable market
+    (null when the market is 0): how much of the spend it could serve it actually won."""
+    training, test = recoded_periods(spark, source_dir)
+    report = reports.addressable_report(training, test, reports.agency_contracts(training, "GSA"))
+    rate = F.when(F.col("addressable_market") != 0,
+                  F.col("actual_obligations").cast("double") / F.col("addressable_market").cast("double"))
+    return report.withColumn("capture_rate", rate)
+
+
+def signature_market_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per complete signature: spend over the training years, test-year spend, and growth,
+    the test-year spend over the average training-year spend, to show which markets grow.
+    A signature seen in only one period gets 0 for the other; growth is null when the
+    training spend is 0."""
+    training, test = recoded_periods(spark, source_dir)
+    zero = F.lit(0).cast(MONEY)
+    past = signatures.signature_counts(training, amount="dollars_obligated").select(
+        *SIGNATURE, F.coalesce(F.col("spend").cast(MONEY), zero).alias("training_spend"))
+    now = signatures.signature_counts(test, amount="dollars_obligated").select(
+        *SIGNATURE, F.coalesce(F.col("spend").cast(MONEY), zero).alias("test_spend"))
+    joined = past.join(now, SIGNATURE, "full")
+    out = joined.select(signature_key().alias("addkey"),
+                        F.coalesce("training_spend", zero).alias("training_spend"),
+                        F.coalesce("test_spend", zero).alias("test_spend"))
+    growth = F.col("test_spend").cast("double") * TRAINING_YEARS / F.col("training_spend").cast("double")
+    return out.withColumn("growth", F.when(F.col("training_spend") != 0, growth))
+
+
+def vendor_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per GSA contract and vendor: the vendor's test-year spend inside the contract's
+    addressable market and its share of that market (null when the market is 0).
+
+    Test spend is summed per (vendor, signature) first, so the join to the matrix sees one
+    row per vendor and signature, never the transactions."""
+    training, test = recoded_periods(spark, source_dir)
+    contracts = reports.agency_contracts(training, "GSA")
+    keys = signatures.complete_signatures(signatures.addressability_matrix(training, contracts=contracts)) \
+        .select("contract_name", *SIGNATURE).distinct()
+    cells = test.groupBy("vendor_name", *SIGNATURE).agg(F.sum("dollars_obligated").alias("spend"))
+    by_vendor = (keys.join(cells, SIGNATURE).groupBy("contract_name", "vendor_name")
+                 .agg(F.sum("spend").cast(MONEY).alias("vendor_spend")))
+    totals = by_vendor.groupBy("contract_name").agg(F.sum("vendor_spend").cast(MONEY).alias("addressable_market"))
+    share = F.when(F.col("addressable_market") != 0,
+                   F.col("vendor_spend").cast("double") / F.col("addressable_market").cast("double"))
+    return by_vendor.join(totals, "contract_name").withColumn("market_share", share)
+
+
 # ---------------------------------------------------------------- matrices and matches
 
 def contract_addressability_matrix(spark: SparkSession, source_dir: str,
@@ -280,6 +330,14 @@ def recode_vendor_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return recode_flags(read_award_actions(spark, source_dir)).select(*ACTION_COLUMNS)
 
 
+def load_raw_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read a quoted tab-separated export with a header, recode its flags once, add the
+    signature key, and split it into the training and test periods."""
+    from spendlens.sources.delimited import read_quoted_tsv
+    prepared = recode_flags(read_quoted_tsv(spark, path)).withColumn("addkey", signature_key())
+    return periods.split_periods(prepared)
+
+
 def load_action_archive(spark: SparkSession, source_dir: str, table_name: str = "award_actions",
                         years: range = range(2013, 2018)) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Read the archive, register it by name, and give the fiscal 2013-2017 rows with

@@ -231,3 +231,34 @@ WITH {RECODED}
 SELECT {SIG_COLS}, COUNT(*), CAST(SUM(dollars_obligated) AS DECIMAL(28,2))
 FROM test WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIG)}
 GROUP BY {SIG_COLS}"""
+
+CONTRACT_CAPTURE_RATE_SQL = f"""
+WITH rep AS ({GSA_ADDRESSABLE_REPORT_SQL})
+SELECT contract_name, actual_obligations, addressable_market,
+       CASE WHEN addressable_market <> 0 THEN actual_obligations::DOUBLE / addressable_market::DOUBLE END
+FROM rep"""
+
+SIGNATURE_MARKET_GROWTH_SQL = f"""
+WITH {RECODED},
+past AS (SELECT {ADDKEY} AS addkey, CAST(COALESCE(SUM(dollars_obligated), 0) AS DECIMAL(28,2)) AS p FROM training
+         WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIG)} GROUP BY {SIG_COLS}),
+now AS (SELECT {ADDKEY} AS addkey, CAST(COALESCE(SUM(dollars_obligated), 0) AS DECIMAL(28,2)) AS t FROM test
+        WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _SIG)} GROUP BY {SIG_COLS})
+SELECT COALESCE(past.addkey, now.addkey), COALESCE(p, 0)::DECIMAL(28,2), COALESCE(t, 0)::DECIMAL(28,2),
+       CASE WHEN COALESCE(p, 0) <> 0 THEN COALESCE(t, 0)::DOUBLE * 3 / p::DOUBLE END
+FROM past FULL OUTER JOIN now ON past.addkey = now.addkey"""
+
+VENDOR_MARKET_SHARE_SQL = f"""
+WITH {RECODED},
+contracts AS ({GSA_CONTRACTS}),
+matrix AS (SELECT DISTINCT contract_name, {SIG_COLS} FROM training
+           WHERE contract_name IN (SELECT contract_name FROM contracts)),
+pairs AS (
+  SELECT m.contract_name, x.vendor_name, SUM(x.dollars_obligated) AS vendor_spend
+  FROM test x JOIN matrix m ON {_match('m', 'x')}
+  GROUP BY m.contract_name, x.vendor_name
+  HAVING COUNT(*) > 0),
+tot AS (SELECT contract_name, SUM(vendor_spend) AS market FROM pairs GROUP BY contract_name)
+SELECT p.contract_name, p.vendor_name, CAST(p.vendor_spend AS DECIMAL(28,2)), CAST(t.market AS DECIMAL(28,2)),
+       CASE WHEN t.market <> 0 THEN CAST(p.vendor_spend AS DECIMAL(28,2))::DOUBLE / CAST(t.market AS DECIMAL(28,2))::DOUBLE END
+FROM pairs p JOIN tot t USING (contract_name)"""

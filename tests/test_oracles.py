@@ -36,6 +36,9 @@ CASES = [
     (addr.recode_vendor_flags, addr_sql.RECODE_VENDOR_FLAGS_SQL),
     (addr.archive_window, addr_sql.ARCHIVE_WINDOW_SQL),
     (addr.fiscal_year_row_counts, addr_sql.FISCAL_YEAR_ROW_COUNTS_SQL),
+    (addr.contract_capture_rate, addr_sql.CONTRACT_CAPTURE_RATE_SQL),
+    (addr.signature_market_growth, addr_sql.SIGNATURE_MARKET_GROWTH_SQL),
+    (addr.vendor_market_share, addr_sql.VENDOR_MARKET_SHARE_SQL),
     (legacy.legacy_date_range, legacy_sql.LEGACY_DATE_RANGE_SQL),
     (legacy.legacy_psc_subset, legacy_sql.LEGACY_PSC_SUBSET_SQL),
     (legacy.legacy_psc_codes, legacy_sql.LEGACY_PSC_CODES_SQL),
@@ -53,13 +56,16 @@ CASES = [
     (vaccine.vaccine_assign_folds, vaccine_sql.ASSIGN_FOLDS_SQL),
 ]
 
+# Jobs also checked on the small tables with nulls, repeated rows and repeated keys.
+ODD_CASES = CASES[:8] + CASES[32:39]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, compare, job, sql):
     compare(job(spark, sf01), sql, sf01)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8] + CASES[29:36], ids=[c[0].__name__ for c in CASES[:8] + CASES[29:36]])
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, compare, job, sql):
     compare(job(spark, odd_dir), sql, odd_dir)
 
