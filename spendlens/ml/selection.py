@@ -82,7 +82,10 @@ def _shuffler(columns: list[str], seed: int):
 
 
 def _with_shadows(indexed: DataFrame, features: list[str], run: int, seed: int, partitions: int) -> DataFrame:
-    spread = indexed.repartition(partitions, F.xxhash64("_row", F.lit(run), F.lit(seed)))
+    # Sorting inside each partition by the stable row id makes the permutation the same if a
+    # lost task is recomputed, whatever order the shuffle delivered the rows in.
+    spread = (indexed.repartition(partitions, F.xxhash64("_row", F.lit(run), F.lit(seed)))
+              .sortWithinPartitions("_row"))
     schema = T.StructType(list(indexed.schema.fields) +
                           [T.StructField(SHADOW_PREFIX + f, T.DoubleType()) for f in features])
     shuffled = spread.mapInPandas(_shuffler(features, seed * 1_000 + run), schema)

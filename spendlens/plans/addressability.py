@@ -181,6 +181,22 @@ def vendor_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_vendor.join(totals, "contract_name").withColumn("market_share", share)
 
 
+def addressable_market_by_agency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per funding agency: test-year spend that at least one GSA contract could address
+    (its signature is in some GSA contract's matrix), each row counted once, beside the
+    agency's whole test-year spend. A null agency is a group of its own."""
+    training, test = recoded_periods(spark, source_dir)
+    contracts = reports.agency_contracts(training, "GSA")
+    served = signatures.complete_signatures(signatures.addressability_matrix(training, contracts=contracts)) \
+        .select(*SIGNATURE).distinct()
+    cells = test.groupBy("funding_agency_name", *SIGNATURE).agg(F.sum("dollars_obligated").alias("spend"))
+    marked = cells.join(served.withColumn("_served", F.lit(True)), SIGNATURE, "left")
+    zero = F.lit(0).cast(MONEY)
+    return marked.groupBy("funding_agency_name").agg(
+        F.coalesce(F.sum(F.when(F.col("_served"), F.col("spend"))).cast(MONEY), zero).alias("addressable_spend"),
+        F.coalesce(F.sum("spend").cast(MONEY), zero).alias("test_spend"))
+
+
 # ---------------------------------------------------------------- matrices and matches
 
 def contract_addressability_matrix(spark: SparkSession, source_dir: str,

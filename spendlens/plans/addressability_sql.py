@@ -262,3 +262,12 @@ tot AS (SELECT contract_name, SUM(vendor_spend) AS market FROM pairs GROUP BY co
 SELECT p.contract_name, p.vendor_name, CAST(p.vendor_spend AS DECIMAL(28,2)), CAST(t.market AS DECIMAL(28,2)),
        CASE WHEN t.market <> 0 THEN CAST(p.vendor_spend AS DECIMAL(28,2))::DOUBLE / CAST(t.market AS DECIMAL(28,2))::DOUBLE END
 FROM pairs p JOIN tot t USING (contract_name)"""
+
+ADDRESSABLE_MARKET_BY_AGENCY_SQL = f"""
+WITH {RECODED},
+served AS (SELECT DISTINCT {SIG_COLS} FROM training WHERE contract_name IN ({GSA_CONTRACTS}))
+SELECT funding_agency_name,
+  CAST(COALESCE(SUM(CASE WHEN EXISTS (SELECT 1 FROM served m WHERE {_match('m', 'x')})
+                         THEN dollars_obligated END), 0) AS DECIMAL(28,2)),
+  CAST(COALESCE(SUM(dollars_obligated), 0) AS DECIMAL(28,2))
+FROM test x GROUP BY funding_agency_name"""

@@ -39,6 +39,7 @@ CASES = [
     (addr.contract_capture_rate, addr_sql.CONTRACT_CAPTURE_RATE_SQL),
     (addr.signature_market_growth, addr_sql.SIGNATURE_MARKET_GROWTH_SQL),
     (addr.vendor_market_share, addr_sql.VENDOR_MARKET_SHARE_SQL),
+    (addr.addressable_market_by_agency, addr_sql.ADDRESSABLE_MARKET_BY_AGENCY_SQL),
     (legacy.legacy_date_range, legacy_sql.LEGACY_DATE_RANGE_SQL),
     (legacy.legacy_psc_subset, legacy_sql.LEGACY_PSC_SUBSET_SQL),
     (legacy.legacy_psc_codes, legacy_sql.LEGACY_PSC_CODES_SQL),
@@ -57,7 +58,7 @@ CASES = [
 ]
 
 # Jobs also checked on the small tables with nulls, repeated rows and repeated keys.
-ODD_CASES = CASES[:8] + CASES[32:39]
+ODD_CASES = CASES[:8] + CASES[33:40]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
