@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.folds import with_row_positions
+
 
 def level_vocabulary(df: DataFrame, features: list[str]) -> DataFrame:
     """(feature, level, level_index): each column's distinct non-null values with their
-    0-based position in code-point order. Distinct values are found first, so the ranking
-    window only sees one row per level."""
+    0-based position in code-point order.
+
+    Distinct levels are numbered by one range-partitioned sort over (feature, level), so no
+    task has to hold all levels of a feature; a feature's index is its global position minus
+    the position of its first level."""
     parts = [df.select(F.lit(f).alias("feature"), F.col(f).cast("string").alias("level"))
              .where(F.col("level").isNotNull()).distinct() for f in features]
     levels = parts[0]
     for p in parts[1:]:
         levels = levels.unionByName(p)
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy("level")) - 1
-    return levels.withColumn("level_index", rank.cast("int"))
+    positioned = with_row_positions(levels, ["feature", "level"])
+    first = positioned.groupBy("feature").agg(F.min("position").alias("_first"))
+    return (positioned.join(first, "feature")
+            .select("feature", "level", (F.col("position") - F.col("_first")).cast("int").alias("level_index")))
 
 
 def indicator_pipeline(features: list[str], output: str = "features") -> Pipeline:
