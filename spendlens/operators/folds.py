@@ -48,6 +48,10 @@ def with_row_positions(df: DataFrame, order: list[str | Column], name: str = "po
 def assign_folds(df: DataFrame, order: list[str | Column], k: int = 10, name: str = "fold") -> DataFrame:
     """Add the fold of each row; requires a total order (ties only among true copies) and
     at least k rows."""
+    if k < 2:
+        raise ValueError("need at least two folds")
     positioned = with_row_positions(df, order)
-    n = positioned.agg(F.count(F.lit(1))).scalar()
+    n = positioned.count()
+    if n < k:
+        raise ValueError(f"{n} rows cannot fill {k} folds")
     return positioned.withColumn(name, fold_of(F.col("position"), n, k)).drop("position")

@@ -222,7 +222,7 @@ def matched_test_actions(spark: SparkSession, source_dir: str, contract: str = D
 
 
 def contract_addressable_spend(spark: SparkSession, source_dir: str, contract: str = DEFAULT_CONTRACT,
-                               show: bool = False) -> DataFrame:
+                               show: bool = True) -> DataFrame:
     """Total test-year spend one contract could address; 0 when nothing matches. With
     `show`, prints the amount as currency."""
     training, test = recoded_periods(spark, source_dir)
@@ -357,12 +357,14 @@ def load_raw_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 def load_action_archive(spark: SparkSession, source_dir: str, table_name: str = "award_actions",
                         years: range = range(2013, 2018)) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Read the archive, register it by name, and give the fiscal 2013-2017 rows with
-    fiscal_year and addkey (flags as stored), plus one view per fiscal year."""
+    fiscal_year and addkey (flags as stored), plus one view per fiscal year, each also
+    registered as `<table_name>_fy<year>`."""
     raw = register_table(read_award_actions(spark, source_dir), table_name)
     window = (periods.date_range(raw, ARCHIVE_WINDOW)
               .withColumn("fiscal_year", fiscal_year("date_signed"))
               .withColumn("addkey", signature_key()))
-    return window, {y: window.where(F.col("fiscal_year") == y) for y in years}
+    views = {y: register_table(periods.date_range(window, Period.fiscal(y)), f"{table_name}_fy{y}") for y in years}
+    return window, views
 
 
 def archive_window(spark: SparkSession, source_dir: str) -> DataFrame:
