@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,3 +142,90 @@ def holdout_flag(key_cols: list[str], fraction: float = 0.2, seed: int = 17):
     """True for the deterministic held-out share of rows (by a hash of the row identity)."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(1000))
     return bucket < F.lit(int(fraction * 1000))
+
+
+# ---------------------------------------------------------------- k models in one fit
+
+MODEL = "_model"
+
+
+def stack_by_model(df: DataFrame, fold_col: str, folds: list[int]) -> DataFrame:
+    """Each row once for every model that trains on it: all folds but its own."""
+    models = F.filter(F.array(*[F.lit(f) for f in folds]), lambda m: m != F.col(fold_col))
+    return df.withColumn(MODEL, F.explode(models))
+
+
+def _keyed(df: DataFrame, features: list[str]) -> DataFrame:
+    """Model-specific copies of the features, so each model gets its own coefficients, and
+    the model id as text for its intercept indicator."""
+    keyed = {f"{f}__m": F.concat(F.col(MODEL).cast("string"), F.lit("|"), F.col(f)) for f in features}
+    keyed["_model_key"] = F.col(MODEL).cast("string")
+    return df.withColumns(keyed)
+
+
+@dataclass
+class StackedSvm:
+    """Several linear SVMs held as disjoint coefficient blocks of one MLlib model. Rows are
+    scored by the block named in their `_model` column."""
+
+    features: list[str]
+    encoder: PipelineModel
+    model: LinearSVCModel
+
+    def margins(self, df: DataFrame, name: str = "margin") -> DataFrame:
+        scored = self.model.transform(self.encoder.transform(_keyed(df, self.features)))
+        return scored.select(*df.columns, vector_to_array("rawPrediction")[1].alias(name))
+
+
+def fit_stacked_encoder(stacked: DataFrame, features: list[str], models: list[int],
+                        intercept_scale: float = 10.0) -> PipelineModel:
+    """One-hot blocks of (model, level) per feature plus a per-model intercept indicator,
+    scaled up so that its L2 penalty is negligible, like the unpenalised intercept of a
+    single fit."""
+    keyed = [f"{f}__m" for f in features]
+    indexed = [f"{c}__index" for c in keyed] + ["_model__index"]
+    coded = [f"{c}__onehot" for c in keyed] + ["_model__onehot"]
+    prepared = _keyed(stacked, features)
+    indexer = StringIndexer(inputCols=keyed + ["_model_key"], outputCols=indexed, stringOrderType="alphabetAsc",
+                            handleInvalid="keep").fit(prepared)
+    onehot = OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=True,
+                           handleInvalid="keep").fit(indexer.transform(prepared))
+    width = onehot.categorySizes[-1]
+    scale = ElementwiseProduct(inputCol="_model__onehot", outputCol="_model__scaled",
+                               scalingVec=Vectors.dense([intercept_scale] * width))
+    assemble = VectorAssembler(inputCols=coded[:-1] + ["_model__scaled"], outputCol="features")
+    return PipelineModel(stages=[indexer, onehot, scale, assemble])
+
+
+def fit_stacked_svm(stacked: DataFrame, features: list[str], encoder: PipelineModel, label: str = "label",
+                    weight: str = "weight", cost: float = 1.0, max_iter: int = 200, tol: float = 1e-3) -> StackedSvm:
+    """Fit every model of a stacked frame at once.
+
+    With weights w and L2 parameter 1/(C W), W the total weight, MLlib's objective times W is
+    the sum over models of (1/2)|w_m|^2 + C * sum(w * hinge) over that model's rows: the
+    blocks separate, so each block is the SVM that model alone would fit."""
+    rows = stacked.select(*features, label, weight, MODEL)
+    stats = rows.agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n")).first()
+    encoded = encoder.transform(_keyed(rows, features)).select("features", label, weight)
+    encoded = encoded.coalesce(max(1, -(-stats.n // ROWS_PER_PARTITION))).cache()
+    svc = LinearSVC(featuresCol="features", labelCol=label, weightCol=weight, regParam=1.0 / (cost * stats.w),
+                    standardization=False, fitIntercept=False, maxIter=max_iter, tol=tol)
+    model = svc.fit(encoded)
+    encoded.unpersist()
+    return StackedSvm(features, encoder, model)
+
+
+def fit_stacked_sigmoids(held: DataFrame, models: list[int], margin: str = "margin", label: str = "label",
+                         weight: str = "weight") -> dict[int, Sigmoid]:
+    """One sigmoid per model from one unpenalised logistic fit whose features are the margin
+    and an intercept indicator, both placed in the row's model block (the log-loss separates
+    by block)."""
+    counts = held.groupBy(MODEL, margin, label).agg(F.sum(weight).cast("double").alias("w"))
+    cols = ([F.when(F.col(MODEL) == m, F.col(margin)).otherwise(F.lit(0.0)) for m in models] +
+            [F.when(F.col(MODEL) == m, F.lit(1.0)).otherwise(F.lit(0.0)) for m in models])
+    data = counts.select(array_to_vector(F.array(*cols)).alias("x"), F.col(label).cast("double").alias("y"), "w")
+    fit = LogisticRegression(featuresCol="x", labelCol="y", weightCol="w", regParam=0.0, fitIntercept=False,
+                             standardization=False, maxIter=100).fit(data)
+    coef = fit.coefficients.toArray()
+    k = len(models)
+    return {m: Sigmoid(-float(coef[i]), -float(coef[k + i])) for i, m in enumerate(models)}

@@ -4,7 +4,6 @@ dates stored as text in several spellings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlens.functions.dates import parse_iso_date
 from spendlens.operators import profile

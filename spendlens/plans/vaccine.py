@@ -20,7 +20,10 @@ from spendlens.ml.evaluate import classification_summary, evaluate_probabilities
 from spendlens.ml.kernel import fit_kernel_svm
 from spendlens.ml.knn import knn_predict
 from spendlens.ml.selection import shadow_feature_selection
-from spendlens.ml.svm import CalibratedSvm, fit_calibrated_svm, fit_linear_svm, fit_sigmoid, holdout_flag
+from spendlens.ml.svm import (
+    MODEL, fit_calibrated_svm, fit_linear_svm, fit_stacked_encoder, fit_stacked_sigmoids, fit_stacked_svm,
+    holdout_flag, stack_by_model,
+)
 from spendlens.operators.folds import assign_folds
 from spendlens.operators.periods import Period, date_range
 from spendlens.session import fresh_dir
@@ -97,32 +100,32 @@ def svm_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.probabilities(rows).select(*ROW_KEY, "label", "margin", "probability")
 
 
-def cross_validated_probabilities(rows: DataFrame, features: list[str], k: int = FOLDS,
-                                  parallelism: int = 16) -> DataFrame:
+def cross_validated_probabilities(rows: DataFrame, features: list[str], k: int = FOLDS) -> DataFrame:
     """Out-of-fold probabilities: for each fold, an SVM fit on the other folds scores that
     fold, through a sigmoid fitted on margins of held-out rows of those other folds from a
     second SVM that did not see them.
 
-    Rows are collapsed once to (features, label, fold, held-out flag) with counts, so every
-    fit reads a table the size of the distinct feature tuples. The 2k SVM fits are
-    independent and run as concurrent Spark jobs, as do the k sigmoid fits."""
+    Rows are collapsed once to (features, label, fold, held-out flag) with counts. The k
+    fold models are then fitted together as disjoint coefficient blocks of one MLlib SVM
+    (each collapsed row stacked once per model that trains on it), as are the k calibration
+    models and the k sigmoids, so every optimiser iteration is one pass for all folds."""
     rows = rows.withColumn("holdout", holdout_flag(ROW_KEY))
     weighted = (rows.groupBy(*features, "label", "fold", "holdout")
-                .agg(F.count(F.lit(1)).cast("double").alias("weight")).cache())
+                .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     folds = list(range(1, k + 1))
-
-    def others(fold: int) -> DataFrame:
-        return weighted.where(F.col("fold") != fold)
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        finals = {f: pool.submit(fit_linear_svm, others(f), features, "label", 1.0, "weight") for f in folds}
-        inners = {f: pool.submit(fit_linear_svm, others(f).where(~F.col("holdout")), features, "label", 1.0, "weight")
-                  for f in folds}
-        sigmoids = {f: pool.submit(lambda f=f: fit_sigmoid(inners[f].result().margins(
-                        others(f).where(F.col("holdout"))), label="label", weight="weight")) for f in folds}
-        models = {f: CalibratedSvm(finals[f].result(), sigmoids[f].result()) for f in folds}
-    parts = [models[f].probabilities(rows.where(F.col("fold") == f)) for f in folds]
-    return reduce(DataFrame.unionByName, parts)
+    stacked = stack_by_model(weighted, "fold", folds).cache()
+    encoder = fit_stacked_encoder(stacked, features, folds)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        final = pool.submit(fit_stacked_svm, stacked, features, encoder)
+        inner = pool.submit(fit_stacked_svm, stacked.where(~F.col("holdout")), features, encoder)
+        held = inner.result().margins(stacked.where(F.col("holdout")))
+        sigmoids = fit_stacked_sigmoids(held, folds)
+        model = final.result()
+    scored = model.margins(rows.withColumn(MODEL, F.col("fold")))
+    a = F.element_at(F.array(*[F.lit(sigmoids[f].a) for f in folds]), F.col(MODEL))
+    b = F.element_at(F.array(*[F.lit(sigmoids[f].b) for f in folds]), F.col(MODEL))
+    probability = 1.0 / (1.0 + F.exp(a * F.col("margin") + b))
+    return scored.withColumn("probability", probability).drop(MODEL)
 
 
 def vaccine_cv_svm(spark: SparkSession, source_dir: str, output_dir: str | None = None,

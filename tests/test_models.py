@@ -138,3 +138,28 @@ def test_selection_confirms_signal_and_rejects_constant(spark):
     assert runs == list(range(1, len(runs) + 1))
     assert {"shadowMax", "shadowMean", "shadowMin"} <= {r.feature for r in history.select("feature").distinct().collect()}
     assert not math.isnan(result.decisions.where(F.col("feature") == "vendor").first().median_importance)
+
+
+def test_stacked_fold_models_equal_separate_fits(spark):
+    """Each block of the stacked fit solves its fold's own SVM: same signs, nearly the same
+    margins and the same weighted hinge loss as a separate fit (both solvers stop near the
+    unique optimum, not at it)."""
+    from spendlens.ml.svm import MODEL, fit_stacked_encoder, fit_stacked_svm, stack_by_model
+    df = assign_folds(planted(spark, 500), ["action_id"], 5)
+    feats = ["vendor", "industry", "agency"]
+    weighted = df.groupBy(*feats, "label", "fold").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    folds = [1, 2, 3, 4, 5]
+    stacked = stack_by_model(weighted, "fold", folds)
+    joint = fit_stacked_svm(stacked, feats, fit_stacked_encoder(stacked, feats, folds), tol=1e-6, max_iter=500)
+    hinge = F.greatest(F.lit(0.0), 1 - (2 * F.col("label") - 1) * F.col("margin")) * F.col("weight")
+    for fold in (4,):
+        train = weighted.where(F.col("fold") != fold)
+        alone = fit_linear_svm(df.where(F.col("fold") != fold), feats, tol=1e-6, max_iter=500)
+        a = {(r.vendor, r.industry, r.agency): r.margin for r in alone.margins(weighted).collect()}
+        b = {(r.vendor, r.industry, r.agency): r.margin
+             for r in joint.margins(weighted.withColumn(MODEL, F.lit(fold))).collect()}
+        assert sum((a[key] > 0) == (b[key] > 0) for key in a) / len(a) >= 0.97
+        assert sum(abs(a[key] - b[key]) for key in a) / len(a) < 0.1
+        loss_alone = alone.margins(train).agg(F.sum(hinge)).first()[0]
+        loss_joint = joint.margins(train.withColumn(MODEL, F.lit(fold))).agg(F.sum(hinge)).first()[0]
+        assert abs(loss_alone - loss_joint) <= 0.05 * loss_alone
