@@ -8,6 +8,7 @@ from the SVM that produced them (Platt 1999)."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -125,9 +126,11 @@ def fit_calibrated_svm(df: DataFrame, features: list[str], key_cols: list[str],
     """SVM on all rows; sigmoid fitted on margins of held-out rows from an SVM that did not
     see them."""
     fit_rows, held = holdout_split(df, key_cols, holdout)
-    inner = fit_linear_svm(fit_rows, features, label, cost)
-    sigmoid = fit_sigmoid(inner.margins(held), label=label)
-    return CalibratedSvm(fit_linear_svm(df, features, label, cost), sigmoid)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        final = pool.submit(fit_linear_svm, df, features, label, cost)
+        inner = fit_linear_svm(fit_rows, features, label, cost)
+        sigmoid = fit_sigmoid(inner.margins(held), label=label)
+        return CalibratedSvm(final.result(), sigmoid)
 
 
 def fit_calibrated_weighted(weighted: DataFrame, features: list[str], label: str = "label",

@@ -28,7 +28,15 @@ def drop_repeats(df: DataFrame) -> DataFrame:
 
 
 def upsert(current: DataFrame, incoming: DataFrame, key: str = "action_id", order: str = "last_modified") -> DataFrame:
-    """Merge records into a table so each key holds its newest version; an older record
-    never replaces a newer one. Columns are matched by name."""
+    """Merge records into a table of current versions (one row per key) so each key holds its
+    newest version; an older record never replaces a newer one. Columns match by name.
+
+    Only keys present in `incoming` are reduced again: the table is split by a semi- and an
+    anti-join on the incoming keys (a table the size of the delivery, which adaptive
+    execution can broadcast), so an untouched row is never shuffled."""
     columns = current.columns
-    return latest_versions(current.unionByName(incoming.select(*columns)), key, order)
+    records = incoming.select(*columns)
+    keys = records.select(key).distinct()
+    untouched = current.join(keys, key, "left_anti")
+    touched = current.join(keys, key, "left_semi")
+    return untouched.unionByName(latest_versions(touched.unionByName(records), key, order))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.functions.dates import fiscal_year
 from spendlens.functions.flags import recode_flags
 from spendlens.functions.keys import signature_key
-from spendlens.operators.versions import latest_versions
+from spendlens.operators.versions import latest_versions, upsert
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_award_actions, register_table
 from spendlens.sources.delimited import EXTRACT_COLUMNS, FORMATS, read_extracts
@@ -71,8 +71,8 @@ def upsert_extract_rows(spark: SparkSession, source_dir: str, delivery_dir: str,
     """Merge every delivered record into the archive so each action_id holds its newest
     version: ids not yet archived are inserted, and a record older than the archived
     version loses. Written as a table; flags as stored."""
-    archive = read_award_actions(spark, source_dir).select(*EXTRACT_COLUMNS)
+    current = latest_versions(read_award_actions(spark, source_dir).select(*EXTRACT_COLUMNS))
     records = read_delivery(spark, delivery_dir).select(*EXTRACT_COLUMNS)
-    merged = latest_versions(archive.unionByName(records))
+    merged = upsert(current, records)
     out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "merged_actions")
     return write_table(merged, f"{out}/actions")

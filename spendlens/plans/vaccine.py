@@ -201,12 +201,17 @@ def vaccine_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     actions = read_award_actions(spark, source_dir)
     train, score = year_ahead(spark, source_dir)
     truth = C.scoring_truth(actions).select(*ROW_KEY, F.col("vaccine").alias("label"))
-    linear = fit_linear_svm(train, C.YEAR_AHEAD_FEATURES).margins(score)
-    predictions = {
-        "kernel_svm": kernel_svm_predictions(train, score).select(*ROW_KEY, "predicted"),
-        "knn": knn_predict(train, score, C.YEAR_AHEAD_FEATURES, ROW_KEY).select(*ROW_KEY, "predicted"),
-        "linear_svm": linear.select(*ROW_KEY, (F.col("margin") > 0).cast("int").alias("predicted")),
-    }
+    # The three models are fitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        kernel = pool.submit(kernel_svm_predictions, train, score)
+        knn = pool.submit(knn_predict, train, score, C.YEAR_AHEAD_FEATURES, ROW_KEY)
+        linear = pool.submit(fit_linear_svm, train, C.YEAR_AHEAD_FEATURES)
+        predictions = {
+            "kernel_svm": kernel.result().select(*ROW_KEY, "predicted"),
+            "knn": knn.result().select(*ROW_KEY, "predicted"),
+            "linear_svm": linear.result().margins(score).select(
+                *ROW_KEY, (F.col("margin") > 0).cast("int").alias("predicted")),
+        }
     positives = truth.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     majority = None
     if positives.n:
