@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE_K = (1, 3, 5, 7, 9)
-GRID_WIDTHS = (1 / 64, 1 / 16, 1 / 4, 1.0)
+GRID_WIDTHS = (1 / 32, 1 / 4, 1.0)
 
 
 @dataclass
@@ -62,22 +62,25 @@ def _distance(features: list[str]) -> Column:
     return total
 
 
-def _votes_for(cands: Column, head: Column, k: int, settle_all: bool) -> tuple[Column, Column, Column]:
-    """(d_k, positives, negatives) for one k from a query's sorted candidate array.
-
-    Each candidate carries at least one row, so the first k sorted candidates decide d_k:
-    the least distance whose running row count reaches k. Every candidate at distance at
-    most d_k votes, ties included."""
-    running = F.transform(head, lambda x, i: F.struct(
+def _running_counts(head: Column) -> Column:
+    """(dist, cum) for the first candidates: cum is the row count up to and including each."""
+    return F.transform(head, lambda x, i: F.struct(
         x["dist"].alias("dist"),
         F.aggregate(F.slice(head, 1, i + 1), F.lit(0).cast("long"), lambda acc, y: acc + y["pos"] + y["neg"]).alias("cum")))
-    d_k = F.try_element_at(F.filter(running, lambda e: e["cum"] >= k), F.lit(1))["dist"]
-    if settle_all:
-        d_k = F.coalesce(d_k, F.array_max(F.transform(cands, lambda x: x["dist"])))
-    chosen = F.filter(cands, lambda x: x["dist"] <= d_k)
-    pos = F.aggregate(chosen, F.lit(0).cast("long"), lambda acc, x: acc + x["pos"])
-    neg = F.aggregate(chosen, F.lit(0).cast("long"), lambda acc, x: acc + x["neg"])
-    return d_k, pos, neg
+
+
+def _kth_distance(running: Column, k: int) -> Column:
+    """The least distance whose running row count reaches k; null when fewer rows exist.
+    Each candidate carries at least one row, so the first k candidates decide it."""
+    return F.try_element_at(F.filter(running, lambda e: e["cum"] >= k), F.lit(1))["dist"]
+
+
+def _votes_within(cands: Column, d_k: Column) -> Column:
+    """(pos, neg) summed over candidates at distance at most d_k, ties included."""
+    zero = F.struct(F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
+    return F.aggregate(F.filter(cands, lambda x: x["dist"] <= d_k), zero,
+                       lambda acc, x: F.struct((acc["pos"] + x["pos"]).alias("pos"),
+                                               (acc["neg"] + x["neg"]).alias("neg")))
 
 
 def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], ks=CANDIDATE_K,
@@ -109,13 +112,21 @@ def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], k
         cand = probes.join(cells, [f"c{j}" for j in range(len(features))]).select(
             *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
         gathered = cand.groupBy(*q_cols).agg(F.sort_array(F.collect_list("cand")).alias("cands"))
-        head = F.slice("cands", 1, k_max)
-        columns = [*q_cols]
+        running = gathered.select(*q_cols, "cands", _running_counts(F.slice("cands", 1, k_max)).alias("running"))
+        reach = _kth_distance(F.col("running"), k_max)
+        if last:
+            reach = F.coalesce(reach, F.array_max(F.transform("cands", lambda x: x["dist"])))
+        # Every k's neighbours lie within the largest k's distance: keep only that prefix.
+        trimmed = running.select(*q_cols, "running", reach.alias("d_max"),
+                                 F.filter("cands", lambda x: x["dist"] <= reach).alias("near"))
+        columns = [*q_cols, "d_max"]
         for k in ks:
-            d_k, pos, neg = _votes_for(F.col("cands"), head, k, last)
-            columns += [d_k.alias(f"d_{k}"), pos.alias(f"pos_{k}"), neg.alias(f"neg_{k}")]
-        voted = gathered.select(*columns)
-        done = voted if last else voted.where(F.col(f"d_{k_max}") <= F.lit(h))
+            d_k = _kth_distance(F.col("running"), k)
+            if last:
+                d_k = F.coalesce(d_k, F.col("d_max"))
+            columns.append(_votes_within(F.col("near"), d_k).alias(f"v_{k}"))
+        voted = trimmed.select(*columns)
+        done = voted if last else voted.where(F.col("d_max") <= F.lit(h))
         done = done.cache()
         settled.append(done)
         if last:
@@ -125,8 +136,8 @@ def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], k
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
-    per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"pos_{k}").alias("pos"),
-                                         F.col(f"neg_{k}").alias("neg")) for k in ks]))
+    per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"v_{k}.pos").alias("pos"),
+                                         F.col(f"v_{k}.neg").alias("neg")) for k in ks]))
     return result.select(*q_cols, per_k.alias("v")).select(*q_cols, "v.k", "v.pos", "v.neg")
 
 
