@@ -133,14 +133,6 @@ def fit_calibrated_svm(df: DataFrame, features: list[str], key_cols: list[str],
         return CalibratedSvm(final.result(), sigmoid)
 
 
-def fit_calibrated_weighted(weighted: DataFrame, features: list[str], label: str = "label",
-                            holdout_col: str = "holdout", weight: str = "weight", cost: float = 1.0) -> CalibratedSvm:
-    """The same on a collapsed frame whose rows carry a weight and a held-out flag."""
-    inner = fit_linear_svm(weighted.where(~F.col(holdout_col)), features, label, cost, weight=weight)
-    sigmoid = fit_sigmoid(inner.margins(weighted.where(F.col(holdout_col))), label=label, weight=weight)
-    return CalibratedSvm(fit_linear_svm(weighted, features, label, cost, weight=weight), sigmoid)
-
-
 def holdout_flag(key_cols: list[str], fraction: float = 0.2, seed: int = 17):
     """True for the deterministic held-out share of rows (by a hash of the row identity)."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(1000))

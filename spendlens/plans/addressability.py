@@ -391,7 +391,3 @@ def approx_obligation_quantiles(spark: SparkSession, source_dir: str, accuracy:
     money = "decimal(18,2)"
     return agg.select("fiscal_year", "row_count",
                       *[F.col("q")[i].cast(money).alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])])
-
-
-def period(first_year: int, last_year: int | None = None) -> Period:
-    return Period.fiscal(first_year, last_year)
