@@ -11,19 +11,24 @@ first collapsed to distinct number tuples (training tuples carry positive and ne
 counts). Training tuples are bucketed in a grid of cell width h; each query tuple looks in
 its own and the 26 adjacent cells. Any tuple outside that block is farther than h, so when
 the k-th nearest candidate is within h the answer is final; otherwise the query moves to
-the next round with a coarser grid. Numbers lie in [0, 1], so the last round (h = 1) sees
-every training tuple and settles the few queries left."""
+the next round with a coarser grid. A closing round settles the rest from per-cell row
+counts of a fixed grid (numbers lie in [0, 1], so it has at most 8^3 cells): cells sorted by
+their farthest possible distance give a radius that surely holds k rows, and only tuples
+of cells that can lie within that radius are compared."""
 
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATE_K = (1, 3, 5, 7, 9)
-GRID_WIDTHS = (1 / 32, 1 / 4, 1.0)
+GRID_WIDTHS = (1 / 32, 1 / 4)
+# Cell width of the closing round, whose per-query work is bounded by the cell count.
+BOUND_WIDTH = 1 / 8
 
 
 @dataclass
@@ -83,6 +88,66 @@ def _votes_within(cands: Column, d_k: Column) -> Column:
                                                (acc["neg"] + x["neg"]).alias("neg")))
 
 
+def _vote(cand: DataFrame, q_cols: list[str], ks, settle_all: bool) -> DataFrame:
+    """Per query: its candidates gathered and sorted by distance, the largest k's distance
+    d_max and the (pos, neg) votes of every k."""
+    k_max = max(ks)
+    gathered = cand.groupBy(*q_cols).agg(F.sort_array(F.collect_list("cand")).alias("cands"))
+    running = gathered.select(*q_cols, "cands", _running_counts(F.slice("cands", 1, k_max)).alias("running"))
+    reach = _kth_distance(F.col("running"), k_max)
+    if settle_all:
+        reach = F.coalesce(reach, F.array_max(F.transform("cands", lambda x: x["dist"])))
+    # Every k's neighbours lie within the largest k's distance: keep only that prefix.
+    trimmed = running.select(*q_cols, "running", reach.alias("d_max"),
+                             F.filter("cands", lambda x: x["dist"] <= reach).alias("near"))
+    columns = [*q_cols, "d_max"]
+    for k in ks:
+        d_k = _kth_distance(F.col("running"), k)
+        if settle_all:
+            d_k = F.coalesce(d_k, F.col("d_max"))
+        columns.append(_votes_within(F.col("near"), d_k).alias(f"v_{k}"))
+    return trimmed.select(*columns)
+
+
+def _bounded_candidates(pending: DataFrame, train: DataFrame, features: list[str], k_max: int,
+                        width: float = BOUND_WIDTH) -> DataFrame:
+    """Candidates for the last queries from per-cell bounds on a fixed grid.
+
+    For a query and a cell [a, a + w] per axis, the L1 distance to any tuple in the cell lies
+    between the sums over axes of max(0, a - q, q - a - w) and max(|q - a|, |q - a - w|).
+    Sorting cells by the upper bound, the smallest bound whose running row count reaches k
+    is a radius that surely holds k rows; only cells whose lower bound is within it can hold
+    a nearer tuple or a tie."""
+    q_cols = [f"q_{f}" for f in features]
+    t_cols = [f"t_{f}" for f in features]
+    cell_cols = [f"c{j}" for j in range(len(features))]
+    cells = train.select(*t_cols, "pos", "neg",
+                         *[F.floor(F.col(c) / width).cast("long").alias(f"c{j}") for j, c in enumerate(t_cols)])
+    occupancy = cells.groupBy(*cell_cols).agg(F.sum(F.col("pos") + F.col("neg")).alias("rows"))
+    lower, upper = None, None
+    for j, q in enumerate(q_cols):
+        a = F.col(f"c{j}") * width
+        lo = F.greatest(F.lit(0.0), a - F.col(q), F.col(q) - a - width)
+        hi = F.greatest(F.abs(F.col(q) - a), F.abs(F.col(q) - a - width))
+        lower = lo if lower is None else lower + lo
+        upper = hi if upper is None else upper + hi
+    # Each query lists the fixed grid's cells (numbers lie in [0, 1]) and meets the occupied
+    # ones by an equi-join: at most (1/width + 1)^d rows per query, set by the grid alone.
+    axis = F.sequence(F.lit(0).cast("long"), F.lit(int(math.floor(1 / width))).cast("long"))
+    grid = pending.select(*q_cols)
+    for c in cell_cols:
+        grid = grid.withColumn(c, F.explode(axis))
+    bounds = grid.join(occupancy, cell_cols).select(*q_cols, *cell_cols, "rows",
+                                                    lower.alias("lower"), upper.alias("upper"))
+    by_upper = Window.partitionBy(*q_cols).orderBy("upper").rangeBetween(Window.unboundedPreceding, 0)
+    radius = (bounds.withColumn("held", F.sum("rows").over(by_upper))
+              .groupBy(*q_cols).agg(F.coalesce(F.min(F.when(F.col("held") >= k_max, F.col("upper"))),
+                                               F.max("upper")).alias("radius")))
+    near_cells = bounds.join(radius, q_cols).where(F.col("lower") <= F.col("radius")).select(*q_cols, *cell_cols)
+    return near_cells.join(cells, cell_cols).select(
+        *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
+
+
 def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], ks=CANDIDATE_K,
                     widths=GRID_WIDTHS) -> DataFrame:
     """For each distinct query tuple (columns q_<f>) and each k: positive and negative
@@ -100,10 +165,9 @@ def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], k
     neighbours = itertools.product((-1, 0, 1), repeat=len(features))
     offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in neighbours])
     settled = []
-    for i, h in enumerate(widths):
+    for h in widths:
         if pending.isEmpty():
             break
-        last = i == len(widths) - 1
         cells = train.select(*t_cols, "pos", "neg",
                              *[F.floor(F.col(c) / h).cast("long").alias(f"c{j}") for j, c in enumerate(t_cols)])
         probes = pending.withColumn("_off", F.explode(offsets)).select(
@@ -111,28 +175,15 @@ def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], k
                        for j, c in enumerate(q_cols)])
         cand = probes.join(cells, [f"c{j}" for j in range(len(features))]).select(
             *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
-        gathered = cand.groupBy(*q_cols).agg(F.sort_array(F.collect_list("cand")).alias("cands"))
-        running = gathered.select(*q_cols, "cands", _running_counts(F.slice("cands", 1, k_max)).alias("running"))
-        reach = _kth_distance(F.col("running"), k_max)
-        if last:
-            reach = F.coalesce(reach, F.array_max(F.transform("cands", lambda x: x["dist"])))
-        # Every k's neighbours lie within the largest k's distance: keep only that prefix.
-        trimmed = running.select(*q_cols, "running", reach.alias("d_max"),
-                                 F.filter("cands", lambda x: x["dist"] <= reach).alias("near"))
-        columns = [*q_cols, "d_max"]
-        for k in ks:
-            d_k = _kth_distance(F.col("running"), k)
-            if last:
-                d_k = F.coalesce(d_k, F.col("d_max"))
-            columns.append(_votes_within(F.col("near"), d_k).alias(f"v_{k}"))
-        voted = trimmed.select(*columns)
-        done = voted if last else voted.where(F.col("d_max") <= F.lit(h))
-        done = done.cache()
+        done = _vote(cand, q_cols, ks, settle_all=False).where(F.col("d_max") <= F.lit(h)).cache()
         settled.append(done)
-        if last:
-            break
         # Unsettled queries, those with no candidate at all included, try a coarser grid.
         pending = pending.join(done.select(*q_cols), q_cols, "left_anti").cache()
+    if not pending.isEmpty():
+        settled.append(_vote(_bounded_candidates(pending, train, features, k_max), q_cols, ks, settle_all=True))
+    if not settled:
+        return queries.select(*q_cols).limit(0).select(
+            *q_cols, F.lit(0).alias("k"), F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
     result = settled[0]
     for part in settled[1:]:
         result = result.unionByName(part)
@@ -152,12 +203,12 @@ def _train_tuples(df: DataFrame, features: list[str], label: str) -> DataFrame:
 
 
 def predict_all_k(train: DataFrame, queries: DataFrame, features: list[str], label: str = "label",
-                  ks=CANDIDATE_K) -> DataFrame:
+                  ks=CANDIDATE_K, widths=GRID_WIDTHS) -> DataFrame:
     """Queries with s_<f> columns and a (k, predicted) row per candidate k."""
     numbers = fit_level_numbers(train, features, label)
     t = _train_tuples(numbers.apply(train), features, label).cache()
     q = numbers.apply(queries)
-    votes = neighbour_votes(_query_tuples(q, features), t, features, ks)
+    votes = neighbour_votes(_query_tuples(q, features), t, features, ks, widths)
     keys = [F.col(f"s_{f}") == F.col(f"q_{f}") for f in features]
     joined = q.join(votes, keys).drop(*[f"q_{f}" for f in features])
     return joined.withColumn("predicted", (F.col("pos") > F.col("neg")).cast("int"))

@@ -99,7 +99,8 @@ def test_kernel_learns_xor_that_linear_cannot(spark):
     assert acc(linear) <= 0.75
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("widths", [None, ()], ids=["grid_rounds", "closing_round_only"])
+def test_knn_matches_brute_force(spark, widths):
     rng = random.Random(5)
     features = ["f1", "f2", "f3"]
     train_rows = [(i, f"a{rng.randrange(6)}", f"b{rng.randrange(4)}", f"c{rng.randrange(7)}", int(rng.random() < 0.4))
@@ -108,7 +109,8 @@ def test_knn_matches_brute_force(spark):
                   for i in range(60)]
     schema = "action_id long, f1 string, f2 string, f3 string, label int"
     train, queries = spark.createDataFrame(train_rows, schema), spark.createDataFrame(query_rows, schema)
-    got = {(r.action_id, r.k): r.predicted for r in predict_all_k(train, queries, features).collect()}
+    options = {} if widths is None else {"widths": widths}
+    got = {(r.action_id, r.k): r.predicted for r in predict_all_k(train, queries, features, **options).collect()}
 
     numbers = fit_level_numbers(train, features)
     tables = {f: {r["_level"]: r[f"s_{f}"] for r in numbers.tables[f].collect()} for f in features}
