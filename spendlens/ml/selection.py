@@ -106,6 +106,12 @@ def importance_summary(history: DataFrame) -> DataFrame:
         F.max("importance").alias("max_importance"))
 
 
+def importance_ranking(history: DataFrame) -> DataFrame:
+    """Attributes sorted by the median of their finite importances, ascending, with the
+    minimum and maximum: the numbers behind an importance box plot."""
+    return importance_summary(history).orderBy(F.col("median_importance").asc(), F.col("feature").asc())
+
+
 def shadow_feature_selection(rows: DataFrame, features: list[str], label: str = "label",
                              max_runs: int = 100, alpha: float = 0.01, num_trees: int = 50,
                              max_depth: int = 8, max_levels: int = 1024, seed: int = 7,

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import fiscal_year
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column, null included as one row."""
     return df.select(column).distinct()

@@ -111,3 +111,26 @@ def _report_rows(df):
 def test_empty_contract_list_gives_empty_report(spark):
     training, test = _split(actions_frame(spark, [(1, "2017-01-01", "A", "NASA", None, "1", "2", "Y", "5")]))
     assert reports.addressable_report(training, test, reports.agency_contracts(training, "GSA")).count() == 0
+
+
+def test_injection_file_round_trip(spark, tmp_path):
+    training, test = _split(golden_actions(spark))
+    matrix = signatures.addressability_matrix(training, contract="A")
+    # A hand-written injection file, made up for the test; the stored key is ignored.
+    (tmp_path / "inject.csv").write_text(
+        "contract_name,product_or_service_code,naics_code,sbg_flag,women_owned_flag,veteran_owned_flag,"
+        "minority_owned_business_flag,foreign_government,addkey\n"
+        "A,8888,222222,FALSE,FALSE,FALSE,FALSE,FALSE,WRONG\n"
+        "A,0100,,SBG,FALSE,FALSE,FALSE,FALSE,NA\n")
+    injected = signatures.read_injection_file(spark, str(tmp_path / "inject.csv"))
+    out = signatures.inject_signatures(matrix, injected)
+    keys = {r.addkey for r in out.collect()}
+    assert "8888_222222_FALSE_FALSE_FALSE_FALSE_FALSE" in keys and "WRONG" not in keys
+    assert out.where(F.col("product_or_service_code") == "0100").first().addkey is None
+    got = reports.addressable_spend(out, test).first().addressable_market
+    assert got == Decimal("2250.00")
+
+
+def test_row_count(spark):
+    from spendlens.operators.profile import row_count
+    assert row_count(golden_actions(spark)).first().row_count == 15

@@ -45,6 +45,14 @@ def test_auc_counts_ties_half(spark):
     assert abs(evaluate_probabilities(df).first().auc - (1 + 1 + 1 + 0.5) / 4) < 1e-12
 
 
+def test_importance_ranking_sorts_by_median(spark):
+    from spendlens.ml.selection import importance_ranking
+    history = spark.createDataFrame([(1, "a", 0.5), (2, "a", 0.7), (1, "b", 0.1), (2, "b", float("-inf")),
+                                     (1, "shadowMax", 0.3), (2, "shadowMax", 0.2)],
+                                    "run int, feature string, importance double")
+    assert [r.feature for r in importance_ranking(history).collect()] == ["b", "shadowMax", "a"]
+
+
 def test_importance_median_ignores_infinite(spark):
     history = spark.createDataFrame([(1, "f", 1.0), (2, "f", 3.0), (3, "f", float("-inf"))],
                                     "run int, feature string, importance double")
