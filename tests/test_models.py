@@ -173,3 +173,14 @@ def test_stacked_fold_models_equal_separate_fits(spark):
         loss_alone = alone.margins(train).agg(F.sum(hinge)).first()[0]
         loss_joint = joint.margins(train.withColumn(MODEL, F.lit(fold))).agg(F.sum(hinge)).first()[0]
         assert abs(loss_alone - loss_joint) <= 0.05 * loss_alone
+
+
+@pytest.mark.slow
+def test_year_ahead_models_beat_majority_share(spark, sf01):
+    from spendlens.plans.vaccine import vaccine_model_comparison
+    rows = {r.model: r for r in vaccine_model_comparison(spark, sf01).collect()}
+    assert set(rows) == {"kernel_svm", "knn", "linear_svm"}
+    counts = {r.row_count for r in rows.values()}
+    assert len(counts) == 1
+    for r in rows.values():
+        assert r.accuracy > r.majority_share
