@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -226,9 +227,19 @@ def choose_k(train: DataFrame, features: list[str], key_cols: list[str], label:
     return int(acc["k"]) if acc else min(ks)
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    df = df.cache()
+    df.count()
+    return df
+
+
 def knn_predict(train: DataFrame, scoring: DataFrame, features: list[str], key_cols: list[str],
                 label: str = "label", ks=CANDIDATE_K) -> DataFrame:
-    """Scoring rows with `predicted` and the chosen `k`."""
-    k = choose_k(train, features, key_cols, label, ks)
-    scored = predict_all_k(train, scoring, features, label, (k,))
-    return scored.select(*scoring.columns, "predicted", F.col("k").cast("int").alias("k"))
+    """Scoring rows with `predicted` and the chosen `k`. Scoring votes for every candidate k
+    are computed while k is being chosen (concurrent Spark jobs); the chosen k's are kept."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        chosen = pool.submit(choose_k, train, features, key_cols, label, ks)
+        scored = pool.submit(lambda: _materialised(predict_all_k(train, scoring, features, label, ks)))
+        k, votes = chosen.result(), scored.result()
+    return (votes.where(F.col("k") == F.lit(k))
+            .select(*scoring.columns, "predicted", F.col("k").cast("int").alias("k")))
