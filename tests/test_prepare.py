@@ -89,3 +89,17 @@ def test_fiscal_year_partitions_prune_folders(spark, sf01, tmp_path):
     assert "PartitionFilters" in plan and "2017" in plan
     con = duckdb.connect()
     assert table.count() == con.execute(f"SELECT COUNT(*) FROM '{sf01}/award_actions.parquet'").fetchone()[0]
+
+
+def test_validation_writes_valid_and_quarantine_tables(spark, sf001, tmp_path):
+    from spendlens.plans.quality import validate_actions
+    out = tmp_path / "validated"
+    result = validate_actions(spark, sf001, str(out))
+    valid = spark.read.parquet(str(out / "valid"))
+    quarantine = spark.read.parquet(str(out / "quarantine"))
+    total = spark.read.parquet(f"{sf001}/award_actions.parquet").count()
+    assert valid.count() + quarantine.count() == total == result.count()
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
+    assert {r.reason for r in quarantine.select("reason").distinct().collect()} <= {
+        "missing_date", "date_out_of_range", "missing_amount"}
+    assert "reason" not in valid.columns
