@@ -17,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.shingles import mixed, word_hashes
+from spendlens.llm.shingles import mixed, running_hashes, substring_hashes, word_hashes
 from spendlens.llm.tables import read_table, text_slices
 
 # A leak differs from its item in at most this share of the item's words.
 MAX_EDITS = 0.2
 # Shorter items also occur in texts that never saw the benchmark.
 MIN_WORDS = 8
-# An unchanged item is always found. With these numbers so are about 19 in 20 of those with a tenth
+# An unchanged item is always found. With these numbers so are over 99 in 100 of those with a tenth
 # of the words changed.
-EMBEDDINGS = 24
+EMBEDDINGS = 12
 TABLES = 4
 SAMPLED = 3
 # Benchmarks are matched in blocks of about this many bytes, each sent to every task.
@@ -83,7 +83,7 @@ class Band:
     """Items of about the same number of words, ready to be looked up."""
 
     size: int
-    edits: int
+    known_pairs: int  # how many of the items' pairs of neighbours a match has at least
     tables: list[tuple[np.ndarray, np.ndarray]]  # for each embedding and table sorted keys and their items
 
 
@@ -99,6 +99,11 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
+def _again(pairs: np.ndarray) -> np.ndarray:
+    """Which pairs equal the one before."""
+    return np.append(False, pairs[1:] == pairs[:-1])[:len(pairs)]
+
+
 def index_items(ids: pa.Array, texts: pa.Array, max_edits: float) -> Items:
     hashes, offsets, _, _ = word_hashes(texts)
     known = [(i, hashes[a:b]) for i, a, b in zip(ids.to_pylist(), offsets, offsets[1:]) if b - a >= MIN_WORDS]
@@ -114,7 +119,9 @@ def index_items(ids: pa.Array, texts: pa.Array, max_edits: float) -> Items:
                 for keys in embedding_keys(flat, starts, starts + size, size, embedding):
                     order = np.argsort(keys, kind="stable")
                     tables.append((keys[order], members[order]))
-            bands.append(Band(size, math.floor(max_edits * (following - 1)), tables))
+            # An edit spoils two pairs at most. A pair equal to the one before isn't counted.
+            spoiled = 2 * math.floor(max_edits * (following - 1)) + 1 + max(int(_again(_pairs(words[k][:size])).sum()) for k in members)
+            bands.append(Band(size, max(size - 1 - spoiled, 1), tables))
         size = following
     pairs = np.unique(np.concatenate([_pairs(w) for w in words])) if words else np.zeros(0, np.uint64)
     return Items([i for i, _ in known], words, pairs, bands)
@@ -124,18 +131,20 @@ def _candidates(items: Items, words: np.ndarray, offsets: np.ndarray) -> np.ndar
     """Distinct (window start, item) of windows whose embedding agrees with an item's."""
     found = [np.zeros((0, 2), np.int64)]
     ends = np.repeat(offsets[1:], np.diff(offsets))
-    pairs = _pairs(words)
+    pairs, sums = _pairs(words), running_hashes(words)
     maybe = np.zeros(1 << 20, bool)
     maybe[items.pairs & np.uint64((1 << 20) - 1)] = True
     known = maybe[pairs & np.uint64((1 << 20) - 1)]
     near = np.flatnonzero(known)
-    known[near] = np.isin(pairs[near], items.pairs)
+    known[near] = np.isin(pairs[near], items.pairs) & ~_again(pairs)[near]
     counts = np.append(0, np.cumsum(known))
     for band in items.bands:
-        # An edit spoils two pairs of neighbours at most; windows with fewer known pairs can't match.
         stops = np.minimum(np.arange(len(words)) + band.size, ends)
-        enough = counts[np.maximum(stops - 1, 0)] - counts[:len(words)] >= max(band.size - 1 - 2 * band.edits, 1)
+        enough = counts[np.maximum(stops - 1, 0)] - counts[:len(words)] >= band.known_pairs
         starts = np.flatnonzero(enough)
+        # Of equal windows of one document the first is enough.
+        same = substring_hashes(sums, starts, stops[starts]) ^ mixed(ends[starts].astype(np.uint64))
+        starts = starts[np.unique(same, return_index=True)[1]]
         for block in np.array_split(starts, len(starts) // 100_000 + 1) if len(starts) else ():
             for embedding in range(EMBEDDINGS):
                 keys = embedding_keys(words, block, stops[block], band.size, embedding)

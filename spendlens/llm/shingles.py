@@ -44,8 +44,13 @@ def powers(base: int, size: int) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """Running sums from which substring_hashes reads the hash of any substring."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _BYTE_VALUES)[data] * powers(_BASE, len(data))[:len(data)], out=sums[1:])
+    return running_hashes((_FOLDED if fold_case else _BYTE_VALUES)[data])
+
+
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """The same for a sequence of hashes instead of bytes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values))[:len(values)], out=sums[1:])
     return sums
 
 
