@@ -26,7 +26,7 @@ MAX_EDITS = 0.2
 MIN_WORDS = 8
 # An unchanged item is always found. With these numbers so are over 99 in 100 of those with a tenth
 # of the words changed.
-EMBEDDINGS = 12
+EMBEDDINGS = 6
 TABLES = 4
 SAMPLED = 3
 # Benchmarks are matched in blocks of about this many bytes, each sent to every task.

@@ -15,7 +15,7 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-MEMO_UNITS = 700_000
+MEMO_UNITS = 300_000
 # Longer units are not kept.
 MEMO_CHARS = 64
 
@@ -65,6 +65,7 @@ class PrefixVocabulary:
                      if token not in self._special}
         self._longest = max(map(len, self._ids))
         self._text = {i: "".join(self._symbol[b] for b in token) for token, i in self._ids.items()}
+        self._model = self.tokenizer.model
         self._follows: dict[tuple[int, int], bool] = {}
         self._encoded: dict[str, bytes] = {}
         self._steps: dict[str, bytes] = {}
@@ -76,20 +77,36 @@ class PrefixVocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        split = [None if self.has_special(t) else split_units(t) for t in texts]
         known = self._encoded
-        missing = list({u for units in split if units for u in units if u not in known})
-        fresh = {}
-        if missing:
-            encodings = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            fresh = {u: _little_endian(e.ids) for u, e in zip(missing, encodings)}
-            room = MEMO_UNITS - len(known)
-            if room > 0:
-                known.update([x for x in fresh.items() if len(x[0]) <= MEMO_CHARS][:room])
-        get = (lambda u: known.get(u) or fresh[u]) if fresh else known.__getitem__
-        return [b"".join(map(get, units)) if units is not None else
-                _little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
-                for text, units in zip(texts, split)]
+        encoded = []
+        for text in texts:
+            if self.has_special(text):
+                encoded.append(_little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids))
+                continue
+            units = split_units(text)
+            try:
+                encoded.append(b"".join([known[u] for u in units]))
+            except KeyError:
+                encoded.append(b"".join([known.get(u) or self._encode_unit(u) for u in units]))
+        return encoded
+
+    def _encode_unit(self, unit: str) -> bytes:
+        if max(unit) < "\u0500":
+            pieces = PIECES.findall(unit)
+            ids = self._encode_piece(unit) if len(pieces) == 1 else b"".join(
+                [self._encoded.get(p) or self._keep(p, self._encode_piece(p)) for p in pieces])
+        else:  # where versions of Unicode may differ, the library splits
+            ids = _little_endian(self.tokenizer.encode(unit, add_special_tokens=False).ids)
+        return self._keep(unit, ids)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbol = self._symbol
+        return _little_endian([t.id for t in self._model.tokenize("".join([symbol[b] for b in piece.encode()]))])
+
+    def _keep(self, unit: str, ids: bytes) -> bytes:
+        if len(self._encoded) < MEMO_UNITS and len(unit) <= MEMO_CHARS:
+            self._encoded[unit] = ids
+        return ids
 
     # --- counts at every prefix -----------------------------------------------------------
 
@@ -97,7 +114,7 @@ class PrefixVocabulary:
         """Whether two tokens stay as they are when their texts are encoded as one."""
         pair = (left, right)
         if (known := self._follows.get(pair)) is None:
-            both = self.tokenizer.model.tokenize(self._text[left] + self._text[right])
+            both = self._model.tokenize(self._text[left] + self._text[right])
             known = [t.id for t in both] == [left, right]
             if len(self._follows) < MEMO_UNITS:
                 self._follows[pair] = known
