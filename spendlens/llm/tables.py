@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.session import fresh_dir
 
 # Text handled at once inside a task, so that numpy's working arrays stay small.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
