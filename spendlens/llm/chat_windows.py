@@ -73,7 +73,7 @@ def format_windows(turns: DataFrame, max_tokens: int = MAX_TOKENS, history_token
                .when(repeats, F.array("window", F.col("window") + 1)).otherwise(F.array("window")))
     placed = placed.withColumn("target", F.explode(targets))
     repeated = F.col("target") != F.col("window")
-    opening = F.concat(F.lit(START), F.regexp_replace(escape(F.col("role")), "\n", "\\\\\\\\\n"), F.lit("\n"))
+    opening = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     piece = F.struct("position", opening.alias("opening"), escape(F.col("text")).alias("body"), repeated.alias("repeated"),
                      (~repeated & (F.col("role") == "assistant")).alias("learned"), "size")
     windows = placed.groupBy("conv_id", F.col("target").alias("window")).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))

@@ -65,7 +65,8 @@ def key_hashes(key: Column) -> list[Column]:
 
 def build_level(number: int, keys: DataFrame, count: int) -> Level:
     """Set the keys' bits. Tasks combine them by 64-bit word before they are shuffled."""
-    size = 64 * max(1, math.ceil(count * BITS_PER_KEY / 64))
+    # A different size at each level also parts keys whose places agree at one.
+    size = 64 * (max(16, math.ceil(count * BITS_PER_KEY / 64)) + number)
     if size > MAX_FILTER_BITS:
         raise ValueError(f"{count} keys need a filter over {MAX_FILTER_BITS} bits")
     places = F.array(*[F.pmod(F.pmod("h1", F.lit(size)) + k * F.pmod("h2", F.lit(size)), F.lit(size))

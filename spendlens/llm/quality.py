@@ -21,7 +21,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # Rules are written so that at most this share of their votes on good documents is against them.
 # Without this bound, a kind of bad document that only one rule notices would pass for good.
-MAX_FALSE_ALARMS = 0.005
+MAX_FALSE_ALARMS = 0.001
 
 # For each rule its measure, and the values from which on it votes good and bad; in between, or
 # where the measure is null, it abstains.
@@ -109,7 +109,7 @@ def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 200)
         for i in range(rules):
             cast = [(v[i], n, p) for v, n, p in weighed if v[i]]
             good, bad = sum(n * p for _, n, p in cast), sum(n * (1 - p) for _, n, p in cast)
-            right = (sum(n * p for v, n, p in cast if v > 0) + 9.99) / (good + 10)
+            right = (sum(n * p for v, n, p in cast if v > 0) + 9.999) / (good + 10)
             model.on_good.append(max(right, 1 - MAX_FALSE_ALARMS))
             # A vote against a document is never taken as a sign that it is good.
             caught = (sum(n * (1 - p) for v, n, p in cast if v < 0) + 5) / (bad + 10)

@@ -24,6 +24,7 @@ from spendlens.llm.tables import read_table, stored, text_bytes, text_slices
 
 LENGTH = 100
 SEED = 32
+_PART = "seed long, whole long, doc_id long, start long, strings long"
 _PLACE_BITS = 28  # places in a slice of texts; the rest of a sampling key is hash
 
 
@@ -115,10 +116,20 @@ def _repeated(keys: DataFrame, name: str) -> Level | None:
     return _filter_of(stored(keys.groupBy("h1").count().where("count > 1").select("h1"), name))
 
 
-def _after_first(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
-    """The rows whose keys a row at an earlier place has."""
-    place = F.struct("doc_id", "start")
-    return rows.join(firsts.select(*keys, "at"), keys).where(place != F.struct("at.doc_id", "at.start"))
+def _after_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows that an equal row at an earlier place has."""
+    return rows.join(firsts.select("seed", "whole", "at"), ["seed", "whole"]).where(
+        F.struct("doc_id", "start") != F.struct("at.doc_id", "at.start"))
+
+
+def _settle(runs: DataFrame, length: int) -> tuple[DataFrame, Level | None]:
+    """What to remove of runs that repeat as a whole, which is all but the first; and the places of
+    the first ones that may still share some of their strings, as their seed begins other runs too."""
+    firsts = stored(runs.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at")), "first-runs")
+    contested = firsts.groupBy("seed").count().where("count > 1").select("seed")
+    places = stored(firsts.join(contested, "seed").select("at.*"), "open-runs")
+    later = _after_first(runs, firsts).select("doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
+    return later, _filter_of(_place_hash_column(places))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
@@ -141,49 +152,41 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
                 + (place - first).astype(np.uint64), "doc_id": ids[keep], "start": first - runs.origin[keep],
                 "strings": last - first + 1}
 
-    # Runs that repeat whole are settled: all but the first such run go.
-    runs = stored(_scan(docs, whole_runs, "seed long, whole long, doc_id long, start long, strings long", length, seed), "runs")
-    firsts = stored(runs.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at")), "first-runs")
-    settled = _after_first(runs, ["seed", "whole"], firsts).select(
-        "doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
-
-    # The others may still share some of their strings: those whose seed begins different runs.
-    contested = firsts.groupBy("seed").count().where("count > 1").select("seed")
-    open_runs = _filter_of(_place_hash_column(stored(firsts.join(contested, "seed").select("at.*"), "open-runs")))
+    runs = stored(_scan(docs, whole_runs, _PART, length, seed), "runs")
+    settled, open_runs = _settle(runs, length)
 
     def halves(runs: Runs, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The open runs, and hashes of the longer string that all of a run's strings up to the turn
-        hold, and of the one that all later ones hold."""
-        keep = np.flatnonzero(_passes(open_runs, _place_hash(ids, runs.first - runs.origin)))
-        first, last, place = runs.first[keep], runs.last[keep], runs.place[keep]
-        left, right = first <= place - before, last > place - before
-        ahead, behind = np.zeros(len(keep), np.uint64), np.zeros(len(keep), np.uint64)
-        ahead[left] = substring_hashes(runs.sums, place[left] - before, place[left] + seed)
-        behind[right] = ~substring_hashes(runs.sums, place[right], place[right] + seed + after)
-        return keep, left, right, ahead, behind
-
-    def half_keys(runs: Runs, ids: np.ndarray) -> dict[str, np.ndarray]:
-        _, left, right, ahead, behind = halves(runs, ids)
-        return {"h1": np.concatenate([ahead[left], behind[right]])}
+        """The open runs in two parts each, by a longer string around the seed that all strings of the
+        part hold: run, first and last string, and the hash of the longer string."""
+        run = np.flatnonzero(_passes(open_runs, _place_hash(ids, runs.first - runs.origin)))
+        first, last, turn = runs.first[run], runs.last[run], runs.place[run] - before
+        left, right = first <= turn, last > turn
+        ahead = substring_hashes(runs.sums, turn[left], turn[left] + before + seed)
+        behind = ~substring_hashes(runs.sums, turn[right] + before, turn[right] + before + seed + after)
+        return (np.append(run[left], run[right]), np.append(first[left], np.maximum(turn + 1, first)[right]),
+                np.append(np.minimum(turn, last)[left], last[right]), np.append(ahead, behind))
+
+    def half_runs(runs: Runs, ids: np.ndarray) -> dict[str, np.ndarray]:
+        run, first, last, core = halves(runs, ids)
+        return {"seed": core, "whole": substring_hashes(runs.sums, first, last + length)
+                + (runs.place[run] - first).astype(np.uint64), "doc_id": ids[run], "start": first - runs.origin[run],
+                "strings": last - first + 1}
 
     # Round 2: strings of seed + before, or seed + after, bytes.
-    longer = _repeated(_scan(docs, half_keys, "h1 long", length, seed), "repeated-halves")
+    half_settled, open_halves = _settle(stored(_scan(docs, half_runs, _PART, length, seed), "half-runs"), length)
 
     def strings(runs: Runs, ids: np.ndarray) -> dict[str, np.ndarray]:
-        keep, left, right, ahead, behind = halves(runs, ids)
-        turn = runs.place[keep] - before
-        first = np.where(left & _passes(longer, ahead), runs.first[keep], np.maximum(turn + 1, runs.first[keep]))
-        last = np.where(right & _passes(longer, behind), runs.last[keep], np.minimum(turn, runs.last[keep]))
-        sizes = np.maximum(last - first + 1, 0)
+        run, first, last, core = halves(runs, ids)
+        keep = _passes(open_halves, _place_hash(ids[run], first - runs.origin[run]))
+        run, first, core, sizes = run[keep], first[keep], core[keep], (last - first + 1)[keep]
         at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        run = np.repeat(keep, sizes)
-        return {"whole": substring_hashes(runs.sums, at, at + length), "seed": runs.seed[run],
-                "doc_id": ids[run], "start": at - runs.origin[run]}
+        return {"seed": np.repeat(core, sizes), "whole": substring_hashes(runs.sums, at, at + length),
+                "doc_id": np.repeat(ids[run], sizes), "start": at - np.repeat(runs.origin[run], sizes)}
 
     # Round 3: strings of `length` bytes.
-    last = stored(_scan(docs, strings, "whole long, seed long, doc_id long, start long", length, seed), "strings")
+    last = stored(_scan(docs, strings, "seed long, whole long, doc_id long, start long", length, seed), "strings")
     firsts = last.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("n")).where("n > 1")
-    return settled.unionByName(_after_first(last, ["seed", "whole"], firsts).select(
+    return settled.unionByName(half_settled).unionByName(_after_first(last, firsts).select(
         "doc_id", "start", (F.col("start") + length).alias("stop")))
 
 
