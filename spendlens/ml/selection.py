@@ -82,10 +82,10 @@ def _shuffler(columns: list[str], seed: int):
 
 
 def _with_shadows(indexed: DataFrame, features: list[str], run: int, seed: int, partitions: int) -> DataFrame:
-    # Sorting inside each partition by the stable row id makes the permutation the same if a
-    # lost task is recomputed, whatever order the shuffle delivered the rows in.
+    # Rows are permuted within one Arrow batch at a time, so they are first put in a random
+    # order. It depends on the row ids alone, and stays the same if a lost task is recomputed.
     spread = (indexed.repartition(partitions, F.xxhash64("_row", F.lit(run), F.lit(seed)))
-              .sortWithinPartitions("_row"))
+              .sortWithinPartitions(F.xxhash64("_row", F.lit(run), F.lit(seed), F.lit("order")), "_row"))
     schema = T.StructType(list(indexed.schema.fields) +
                           [T.StructField(SHADOW_PREFIX + f, T.DoubleType()) for f in features])
     shuffled = spread.mapInPandas(_shuffler(features, seed * 1_000 + run), schema)
@@ -120,7 +120,8 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
     the median, minimum and maximum of its finite importances, and the per-run history
     (features plus shadowMax, shadowMean and shadowMin, -infinity once decided).
 
-    No decision is possible before the binomial tail of a run of straight hits (or misses)
+    The binomial test is two-sided, at level alpha over the number of features. No decision is
+    possible before twice the tail of a run of straight hits (or misses)
     drops below the corrected level, so the first batch runs that many forests at once;
     later batches run `parallel_runs` concurrent forests. Decisions made within a batch
     apply from the next batch on."""
@@ -141,7 +142,7 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
 
     state = _State(features, {f: 0 for f in features}, {f: 0 for f in features}, {f: "Tentative" for f in features})
     threshold = alpha / len(features)
-    first_batch = next(n for n in range(1, max_runs + 1) if 0.5 ** n < threshold) if max_runs else 0
+    first_batch = next(n for n in range(1, max_runs + 1) if 2 * 0.5 ** n < threshold) if max_runs else 0
 
     def one_run(run: int, active: list[str]) -> dict[str, float]:
         data = _with_shadows(indexed, active, run, seed, partitions).cache()
@@ -180,9 +181,9 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
                 if state.decision[f] != "Tentative":
                     continue
                 n, h = state.runs[f], state.hits[f]
-                if binomial_upper(h, n) < threshold:
+                if 2 * binomial_upper(h, n) < threshold:
                     state.decision[f] = "Confirmed"
-                elif binomial_lower(h, n) < threshold:
+                elif 2 * binomial_lower(h, n) < threshold:
                     state.decision[f] = "Rejected"
         run = batch[-1]
 

@@ -270,12 +270,15 @@ def contract_signature_counts(spark: SparkSession, source_dir: str) -> DataFrame
         F.count("addkey").alias("complete_signatures"))
 
 
-def approx_distinct_signatures(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_signatures(spark: SparkSession, source_dir: str, lg_buckets: int = 14) -> DataFrame:
     """Estimated distinct signatures per named contract in training, one pass with a
-    HyperLogLog++ sketch per contract instead of a distinct shuffle."""
+    HyperLogLog sketch per contract instead of a distinct shuffle. The sketch counts small
+    sets exactly, but for hash collisions."""
     training, _ = recoded_periods(spark, source_dir)
+    # Hashing skips nulls, so a null part is marked to keep its place.
+    parts = [F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in SIGNATURE]
     return (training.where(F.col("contract_name").isNotNull()).groupBy("contract_name")
-            .agg(F.approx_count_distinct(F.struct(*SIGNATURE), rsd).cast("bigint").alias("signatures")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*parts), lg_buckets)).alias("signatures")))
 
 
 def top_test_signatures(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:

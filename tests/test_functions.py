@@ -58,3 +58,9 @@ def test_format_currency(spark):
 def test_probability_cutoff(spark):
     df = _col(spark, [0.49, 0.5, 0.51], "double")
     assert [r[0] for r in df.select(probability_to_label("v")).collect()] == [0, 0, 1]
+
+
+def test_date_text_that_ends_in_a_line_break_is_no_date(spark):
+    from spendlens.functions.dates import parse_iso_date
+    rows = spark.createDataFrame([("2016-01-01\n",), ("2016-01-01",)], "text string").select(parse_iso_date("text").alias("day")).collect()
+    assert [r.day is None for r in rows] == [True, False]
