@@ -213,6 +213,17 @@ def gsa_master_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return signatures.addressability_matrix(training, contracts=reports.agency_contracts(training, "GSA"))
 
 
+def signature_competition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per complete signature that GSA contracts served in training: how many of them did, and
+    the test-year spend that is at stake. Spend may be added up over signatures."""
+    training, test = recoded_periods(spark, source_dir)
+    matrix = signatures.addressability_matrix(training, contracts=reports.agency_contracts(training, "GSA"))
+    served = signatures.signature_counts(matrix).withColumnRenamed("row_count", "gsa_contracts")
+    spend = signatures.signature_counts(test, amount="dollars_obligated").drop("row_count")
+    return served.join(spend, SIGNATURE, "left").select(
+        *SIGNATURE, "gsa_contracts", F.coalesce("spend", F.lit(0)).cast(MONEY).alias("test_spend"))
+
+
 def matched_test_actions(spark: SparkSession, source_dir: str, contract: str = DEFAULT_CONTRACT) -> DataFrame:
     """Test rows, of any contract or none, whose signature the contract served in training."""
     training, test = recoded_periods(spark, source_dir)

@@ -124,6 +124,13 @@ WITH {RECODED}
 SELECT DISTINCT contract_name, {SIG_COLS}, {ADDKEY} AS addkey
 FROM training WHERE contract_name IN ({GSA_CONTRACTS})"""
 
+SIGNATURE_COMPETITION_SQL = f"""
+WITH {RECODED},
+served AS (SELECT {SIG_COLS}, COUNT(DISTINCT contract_name) AS gsa_contracts FROM training
+           WHERE contract_name IN ({GSA_CONTRACTS}) AND {" AND ".join(f"{c} IS NOT NULL" for c in _SIG)} GROUP BY {SIG_COLS})
+SELECT m.*, CAST(COALESCE((SELECT SUM(dollars_obligated) FROM test x WHERE {_match('m', 'x')}), 0) AS DECIMAL(28,2)) AS test_spend
+FROM served m"""
+
 MATCHED_TEST_ACTIONS_SQL = f"""
 WITH {RECODED},
 matrix AS (SELECT DISTINCT {SIG_COLS} FROM training WHERE contract_name = 'OMNIBUS SUPPLY SCHEDULE')

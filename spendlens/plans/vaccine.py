@@ -9,7 +9,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import fiscal_year
@@ -173,6 +173,20 @@ def importance_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return feature_selection(spark, source_dir)[1]
 
 
+def importance_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features and shadow summaries by median importance, smallest first, with the numbers of a
+    box plot; importances that are not finite are left out."""
+    finite = importance_history(spark, source_dir).where("abs(importance) < double('infinity')")
+    quartile = lambda share: F.percentile("importance", F.lit(share))
+    ranked = finite.groupBy("feature").agg(
+        F.count("*").alias("finite_runs"), F.min("importance").alias("min_importance"),
+        quartile(0.25).alias("first_quartile"), F.median("importance").alias("median_importance"),
+        quartile(0.75).alias("third_quartile"), F.max("importance").alias("max_importance"))
+    # One row per feature, so a single window is enough.
+    rank = F.row_number().over(Window.orderBy("median_importance", "feature"))
+    return ranked.select(rank.alias("importance_rank"), *ranked.columns).orderBy("importance_rank")
+
+
 def year_ahead(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     train, score = C.year_ahead_frames(read_award_actions(spark, source_dir))
     return train.withColumnRenamed("vaccine", "label").cache(), score.drop("vaccine")

@@ -38,6 +38,7 @@ CASES = [
     (addr.fiscal_year_row_counts, addr_sql.FISCAL_YEAR_ROW_COUNTS_SQL),
     (addr.contract_capture_rate, addr_sql.CONTRACT_CAPTURE_RATE_SQL),
     (addr.signature_market_growth, addr_sql.SIGNATURE_MARKET_GROWTH_SQL),
+    (addr.signature_competition, addr_sql.SIGNATURE_COMPETITION_SQL),
     (addr.vendor_market_share, addr_sql.VENDOR_MARKET_SHARE_SQL),
     (addr.addressable_market_by_agency, addr_sql.ADDRESSABLE_MARKET_BY_AGENCY_SQL),
     (legacy.legacy_date_range, legacy_sql.LEGACY_DATE_RANGE_SQL),
