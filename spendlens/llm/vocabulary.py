@@ -12,6 +12,7 @@ import re
 import struct
 from functools import lru_cache
 
+import ahocorasick
 import regex
 from tokenizers import Tokenizer
 
@@ -60,11 +61,13 @@ class PrefixVocabulary:
         symbols = _byte_symbols()
         self._symbol = {b: c for c, b in symbols.items()}
         self._special = sorted({t.content for t in self.tokenizer.get_added_tokens_decoder().values()})
-        self._ids = {bytes(symbols[c] for c in token): i
-                     for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
-                     if token not in self._special}
-        self._longest = max(map(len, self._ids))
-        self._text = {i: "".join(self._symbol[b] for b in token) for token, i in self._ids.items()}
+        self._text = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                      if token not in self._special}
+        # Finds the tokens that end at each byte, longest first. Bytes stand as Latin-1 characters.
+        self._endings = ahocorasick.Automaton()
+        for i, token in self._text.items():
+            self._endings.add_word("".join([chr(symbols[c]) for c in token]), (i, len(token)))
+        self._endings.make_automaton()
         self._model = self.tokenizer.model
         self._follows: dict[tuple[int, int], bool] = {}
         self._encoded: dict[str, bytes] = {}
@@ -127,16 +130,21 @@ class PrefixVocabulary:
         the encoding before it, so a prefix costs one more token than that shorter prefix."""
         last: list[int] = []
         counts: list[int] = []
-        ids, clean, longest = self._ids, self._joins_cleanly, self._longest
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ids.get(piece[start:end])
-                if token is not None and (start == 0 or clean(last[start - 1], token)):
-                    break
-            else:
-                raise ValueError("the vocabulary can't encode this text")
-            last.append(token)
-            counts.append(counts[start - 1] + 1 if start else 1)
+        follows, clean = self._follows, self._joins_cleanly
+        for end, (token, size) in self._endings.iter(piece.decode("latin-1")):
+            if end < len(last):
+                continue
+            if end > len(last):
+                break
+            start = end - size
+            if start < 0:
+                last.append(token)
+                counts.append(1)
+            elif follows.get((last[start], token)) or clean(last[start], token):
+                last.append(token)
+                counts.append(counts[start] + 1)
+        if len(last) < len(piece):
+            raise ValueError("the vocabulary can't encode this text")
         return counts
 
     def unit_counts(self, unit: str) -> list[int]:
@@ -163,7 +171,11 @@ class PrefixVocabulary:
     def _unit_steps(self, unit: str) -> bytes:
         steps = self._steps.get(unit)
         if steps is None:
-            steps = _differences(self.unit_counts(unit))
+            pieces = PIECES.findall(unit)
+            if len(pieces) == 1 or _BLANK_RUN.search(unit):
+                steps = _differences(self.unit_counts(unit))
+            else:  # a word is met again with other marks around it
+                steps = b"".join(map(self._unit_steps, pieces))
             if len(unit) <= MEMO_CHARS and len(self._steps) < MEMO_UNITS:
                 self._steps[unit] = steps
         return steps
