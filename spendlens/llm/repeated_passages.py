@@ -24,6 +24,8 @@ from spendlens.llm.tables import read_table, stored, text_bytes, text_slices
 
 LENGTH = 100
 SEED = 32
+# Text searched at once: the working arrays of so much stay in the processor's cache.
+SCAN_BYTES = 128 << 10
 _PART = "seed long, whole long, doc_id long, start long, strings long"
 _PLACE_BITS = 28  # places in a slice of texts; the rest of a sampling key is hash
 
@@ -69,7 +71,7 @@ def _scan(docs: DataFrame, emit: Callable[[Runs, np.ndarray], dict[str, np.ndarr
     """What `emit` makes of the runs, and their doc_ids, of every slice of the texts."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SCAN_BYTES):
             runs = find_runs(batch.column("text"), length, seed)
             made = emit(runs, batch.column("doc_id").to_numpy()[runs.row])
             yield pa.RecordBatch.from_pydict({k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in made.items()})
