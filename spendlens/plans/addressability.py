@@ -360,14 +360,6 @@ def recode_vendor_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return recode_flags(read_award_actions(spark, source_dir)).select(*ACTION_COLUMNS)
 
 
-def load_raw_extract(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read a quoted tab-separated export with a header, recode its flags once, add the
-    signature key, and split it into the training and test periods."""
-    from spendlens.sources.delimited import read_quoted_tsv
-    prepared = recode_flags(read_quoted_tsv(spark, path)).withColumn("addkey", signature_key())
-    return periods.split_periods(prepared)
-
-
 def load_action_archive(spark: SparkSession, source_dir: str, table_name: str = "award_actions",
                         years: range = range(2013, 2018)) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Read the archive, register it by name, and give the fiscal 2013-2017 rows with

@@ -13,10 +13,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.functions.dates import fiscal_year
 from spendlens.functions.flags import recode_flags
 from spendlens.functions.keys import signature_key
+from spendlens.operators import periods
 from spendlens.operators.versions import latest_versions, upsert
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_award_actions, register_table
@@ -66,6 +68,18 @@ def ingest_tsv_extracts(spark: SparkSession, delivery_dir: str, output_dir: str
     return register_table(table, table_name)
 
 
+def load_raw_extract(spark: SparkSession, delivery_dir: str,
+                     output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The training and the test transactions of the quoted tab-separated files, flags recoded
+    once and signature key added. Records of neither period are left out.
+
+    The files are parsed once, into a table partitioned by `period` that both results read."""
+    prepared = recode_flags(parse_quoted_tsv_extracts(spark, delivery_dir)).withColumn("addkey", signature_key())
+    out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "raw_extract")
+    table = write_table(periods.tag_periods(prepared), f"{out}/raw_extract", partition_by=["period"])
+    return table.where(F.col("period") == "training"), table.where(F.col("period") == "test")
+
+
 def upsert_extract_rows(spark: SparkSession, source_dir: str, delivery_dir: str,
                         output_dir: str | None = None) -> DataFrame:
     """Merge every delivered record into the archive so each action_id holds its newest

@@ -4,16 +4,28 @@ dates stored as text in several spellings."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from spendlens.functions.dates import parse_iso_date
+from spendlens.functions.dates import fiscal_year, parse_iso_date
 from spendlens.operators import profile
-from spendlens.operators.periods import Period, in_period
+from spendlens.operators.periods import Period, fiscal_year_slices, in_period
+from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_table
+from spendlens.sources.delimited import read_quoted_csv
+from spendlens.sources.tables import write_table
 
 # Product codes of the drug, medical-supply and laboratory subset.
 DEFAULT_PSC_LIST = ["6505", "6515", "6640"]
 PROFILE_YEARS = range(2012, 2018)
 
+LEGACY_COLUMNS = [
+    "X1", "a_aid_acontid_piid", "ag_name", "bureau_name", "cd_contactiontype", "cd_descofcontreq",
+    "funding_agency_name", "naics_code", "obligatedamount", "prod_or_serv_code", "refidvid_piid",
+    "signeddate", "vend_contoffbussizedeterm", "vend_dunsnumber",
+]
+_LEGACY_TYPES = {"X1": T.LongType(), "obligatedamount": T.DecimalType(18, 2)}
+LEGACY_SCHEMA = T.StructType([T.StructField(c, _LEGACY_TYPES.get(c, T.StringType())) for c in LEGACY_COLUMNS])
+
 
 def read_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "legacy_actions")
@@ -56,6 +68,20 @@ def legacy_fiscal_year_slices(spark: SparkSession, source_dir: str) -> dict[int,
     return {y: dated.where(in_period("signed_date", Period.fiscal(y))) for y in PROFILE_YEARS}
 
 
+def load_legacy_csv(spark: SparkSession, paths: str | list[str],
+                    output_dir: str | None = None) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """Comma-separated exports as one typed table with fiscal_year, and one table per fiscal year
+    2012-2017. Columns go by the names in each file's header. A signing date that isn't one is
+    null, and its row stays.
+
+    The files are parsed once, into a written table that all results read."""
+    rows = read_quoted_csv(spark, paths, LEGACY_SCHEMA).drop("file_name")
+    dated = rows.withColumn("signeddate", parse_iso_date("signeddate"))
+    out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "legacy_csv")
+    table = write_table(dated.withColumn("fiscal_year", fiscal_year("signeddate")), f"{out}/legacy_csv")
+    return table, fiscal_year_slices(table, PROFILE_YEARS, "signeddate")
+
+
 def legacy_extract_assembly(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per source row index X1: repeated exports collapsed, the table rebuilt
     from its per-column pieces joined on X1, and signeddate parsed to a date once.
