@@ -56,13 +56,14 @@ def spend_cells(test: DataFrame, by: tuple[str, ...] = (), amount: str = AMOUNT)
                  F.count(F.when(F.col(amount).isNull(), 1)).alias("null_amounts")))
 
 
-def addressable_spend(matrix: DataFrame, test: DataFrame, by: tuple[str, ...] = (),
+def addressable_spend(matrix: DataFrame, test: DataFrame | None = None, by: tuple[str, ...] = (),
                       amount: str = AMOUNT, propagate_nulls: bool = False,
                       cells: DataFrame | None = None) -> DataFrame:
     """Per matrix contract (and `by` columns of the test rows): the summed test spend whose
     signature is in that contract's matrix, each test row once per contract.
 
-    The matrix is deduplicated here, so repeated or injected rows add nothing. With
+    `cells` gives the test spend already summed, in place of `test`. The matrix is
+    deduplicated here, so repeated or injected rows add nothing. With
     `propagate_nulls`, one null amount among the matched rows makes the total null."""
     keys = complete_signatures(matrix).select("contract_name", *SIGNATURE).distinct()
     cells = cells if cells is not None else spend_cells(test, by, amount)
@@ -89,8 +90,15 @@ def addressable_report(training: DataFrame, test: DataFrame, contracts: DataFram
         matrix = addressability_matrix(training, contracts=names)
     else:
         matrix = matrix.join(names, "contract_name", "left_semi")
-    cells = spend_cells(test, by, amount)
-    market = addressable_spend(matrix, test, by=by, amount=amount, cells=cells)
+    return report_of_cells(contracts, matrix, spend_cells(test, by, amount), by, by_values)
+
+
+def report_of_cells(contracts: DataFrame, matrix: DataFrame, cells: DataFrame, by: tuple[str, ...] = (),
+                    by_values: dict[str, list] | None = None) -> DataFrame:
+    """The report from test spend that is already summed as `spend_cells` does. `matrix` holds
+    signatures of the reported contracts only."""
+    names = contracts.select("contract_name").distinct()
+    market = addressable_spend(matrix, by=by, cells=cells)
     actual = (cells.join(names, "contract_name", "left_semi").groupBy("contract_name", *by)
               .agg(F.sum("spend").cast(MONEY).alias("actual_obligations")))
     base = contracts

@@ -239,7 +239,8 @@ def contract_addressable_spend(spark: SparkSession, source_dir: str, contract: s
     training, test = recoded_periods(spark, source_dir)
     named = spark.createDataFrame([(contract,)], "contract_name string")
     report = reports.addressable_report(training, test, named).select("contract_name", "addressable_market")
-    if show:
+    if show:  # written first, so that the report is computed once
+        report = write_table(report, fresh_dir(spark, "contract_addressable_spend"))
         for row in report.select("contract_name", format_currency("addressable_market").alias("text")).collect():
             print(f"{row.contract_name} addressable spend is : {row.text}")
     return report

@@ -12,7 +12,7 @@ from spendlens.operators.periods import Period, fiscal_year_slices, in_period
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_table
 from spendlens.sources.delimited import read_quoted_csv
-from spendlens.sources.tables import write_table
+from spendlens.sources.tables import write_bucketed, write_table
 
 # Product codes of the drug, medical-supply and laboratory subset.
 DEFAULT_PSC_LIST = ["6505", "6515", "6640"]
@@ -86,9 +86,9 @@ def legacy_extract_assembly(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per source row index X1: repeated exports collapsed, the table rebuilt
     from its per-column pieces joined on X1, and signeddate parsed to a date once.
 
-    The pieces are projections of one aggregate hash-partitioned on X1, so the chain of
-    joins reuses that single shuffle."""
+    The collapsed rows are written once, in buckets of X1, so the joins of the pieces need no
+    shuffle."""
     legacy = read_legacy(spark, source_dir)
-    once = legacy.dropDuplicates(["X1"])
+    once = write_bucketed(legacy.dropDuplicates(["X1"]), fresh_dir(spark, "legacy_rows"), "X1")
     assembled = profile.assemble_columns(profile.column_pieces(once, "X1"), "X1")
     return assembled.withColumn("signeddate", parse_iso_date("signeddate")).select(*legacy.columns)

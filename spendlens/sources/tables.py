@@ -19,3 +19,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         reader = reader.schema(df.schema).option("basePath", path)
     return reader.parquet(path).select(*df.columns)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Write a table in buckets of `key`, sorted by it, and return it. Joins of its parts on the key
+    need no shuffle. The catalog lists it by the last part of `path`, which must be new to it.
+
+    There are as many buckets as shuffle partitions unless a number is given."""
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = path.rstrip("/").rpartition("/")[2].replace("-", "_")
+    # One task for each bucket, so that each is one file, which keeps its order.
+    (df.repartition(buckets, key).write.option("path", path).bucketBy(buckets, key).sortBy(key)
+     .saveAsTable(name, format="parquet"))
+    return spark.table(name)

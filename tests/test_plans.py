@@ -28,6 +28,16 @@ def test_no_python_and_no_row_windows(spark, sf001, job):
     assert "Window" not in plan
 
 
+def test_assembly_joins_without_a_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(legacy.legacy_extract_assembly(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
+
+
 def test_report_pushes_period_filters_and_prunes_columns(spark, sf001):
     training, test = addr.recoded_periods(spark, sf001)
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
