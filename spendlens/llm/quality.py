@@ -7,6 +7,7 @@ bad given its votes. Everything that touches text is a Spark SQL expression."""
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,9 +20,8 @@ from spendlens.llm.tables import read_table, stored
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Rules are written so that at most this share of their votes on good documents is against them.
-# Without this bound, a kind of bad document that only one rule notices would pass for good.
-MAX_FALSE_ALARMS = 0.001
+# The share of a rule's votes on good documents that is expected to be against them.
+FALSE_ALARMS = 0.001
 
 # For each rule its measure, and the values from which on it votes good and bad; in between, or
 # where the measure is null, it abstains.
@@ -79,42 +79,38 @@ def rule_vote(measure: str, good: float, bad: float) -> Column:
 
 @dataclass
 class VoteModel:
-    """The share of good documents and, for each rule, how often its votes on good documents are for
-    them and its votes on bad documents against them."""
+    """Good documents, and for each rule the kind of bad document that it objects to.
 
-    prior: float
-    on_good: list[float]
-    on_bad: list[float]
+    `weights` has the share of good documents and then of each kind, `false_alarms` how often each
+    rule votes against good documents, and `on_bad[k][i]` how often rule i votes against kind k."""
 
-    def log_odds(self, rule: int, vote: int) -> float:
-        good, bad = self.on_good[rule], self.on_bad[rule]
-        return 0.0 if vote == 0 else math.log(good / (1 - bad)) if vote > 0 else math.log((1 - good) / bad)
+    weights: list[float]
+    false_alarms: list[float]
+    on_bad: list[list[float]]
 
-    def posterior(self, votes: Sequence[int]) -> float:
-        odds = math.log(self.prior / (1 - self.prior)) + sum(self.log_odds(i, v) for i, v in enumerate(votes))
-        return 1 / (1 + math.exp(-odds))
+    def shares(self, votes: Sequence[int]) -> list[float]:
+        """The probabilities that a document with these votes is good, or of each kind. One that no
+        rule votes against is good."""
+        likely = lambda rates: math.prod(r if v < 0 else 1 - r for r, v in zip(rates, votes) if v)
+        odds = [self.weights[0] * likely(self.false_alarms)]
+        odds += [w * likely(rates) if v < 0 else 0.0 for w, rates, v in zip(self.weights[1:], self.on_bad, votes)]
+        return [x / sum(odds) for x in odds]
 
 
 def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 200) -> VoteModel:
-    """Fit by expectation-maximisation to vote patterns and their numbers of documents.
-
-    The bound on false alarms also fixes which of the two classes is the good one."""
+    """Fit by expectation-maximisation to vote patterns and their numbers of documents."""
     rules = len(patterns[0][0]) if patterns else len(RULES)
-    model = VoteModel(0.8, [1 - MAX_FALSE_ALARMS] * rules, [0.5] * rules)
+    model = VoteModel([0.8] + [0.2 / rules] * rules, [FALSE_ALARMS] * rules,
+                      [[1.0 if i == k else 0.5 for i in range(rules)] for k in range(rules)])
     for _ in range(rounds if patterns else 0):
-        weighed = [(votes, n, model.posterior(votes)) for votes, n in patterns]
-        total = sum(n for _, n, _ in weighed)
-        old = model
-        model = VoteModel((sum(n * p for _, n, p in weighed) + 8) / (total + 10), [], [])
-        for i in range(rules):
-            cast = [(v[i], n, p) for v, n, p in weighed if v[i]]
-            good, bad = sum(n * p for _, n, p in cast), sum(n * (1 - p) for _, n, p in cast)
-            right = (sum(n * p for v, n, p in cast if v > 0) + 9.999) / (good + 10)
-            model.on_good.append(max(right, 1 - MAX_FALSE_ALARMS))
-            # A vote against a document is never taken as a sign that it is good.
-            caught = (sum(n * (1 - p) for v, n, p in cast if v < 0) + 5) / (bad + 10)
-            model.on_bad.append(max(caught, 2 * MAX_FALSE_ALARMS))
-        if abs(model.prior - old.prior) < 1e-9:
+        weighed = [(votes, n, model.shares(votes)) for votes, n in patterns]
+        sums = [sum(n * p[k] for _, n, p in weighed) + 1 for k in range(rules + 1)]
+        old, model = model, VoteModel([x / sum(sums) for x in sums], model.false_alarms, [])
+        for k in range(rules):
+            cast = [[(v[i], n * p[k + 1]) for v, n, p in weighed if v[i]] for i in range(rules)]
+            model.on_bad.append([1.0 if i == k else (sum(n for v, n in c if v < 0) + 0.5) / (sum(n for _, n in c) + 1)
+                                 for i, c in enumerate(cast)])
+        if max(abs(x - y) for x, y in zip(model.weights, old.weights)) < 1e-9:
             break
     return model
 
@@ -131,11 +127,10 @@ def score_documents(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     # At most three to the number of rules patterns reach the driver.
     patterns: list[Row] = rows.groupBy("votes").count().collect()
     model = fit_votes(sorted((tuple(r["votes"]), r["count"]) for r in patterns))
-    odds = F.lit(math.log(model.prior / (1 - model.prior)))
-    for i in range(len(RULES)):
-        vote = F.get("votes", F.lit(i))
-        odds = odds + F.when(vote > 0, model.log_odds(i, 1)).when(vote < 0, model.log_odds(i, -1)).otherwise(0.0)
-    return (rows.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
+    # The probability for every possible pattern, found by reading its votes as digits to base 3.
+    known = F.array(*[F.lit(model.shares(v)[0]) for v in itertools.product((-1, 0, 1), repeat=len(RULES))])
+    place = F.aggregate("votes", F.lit(0), lambda digits, vote: digits * 3 + vote + 1)
+    return (rows.withColumn("base_failed", failed).withColumn("quality", F.get(known, place))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).drop("votes"))
 
 

@@ -150,6 +150,17 @@ def test_quality_measures_and_votes(spark, documents):
     assert quality.keep_good_documents(rows.limit(0)).count() == 0
 
 
+def test_a_large_source_that_one_rule_rejects_leaves_the_others(spark):
+    draw = random.Random(3)
+    plain = [sentence(draw, 60).replace("or ", "or. ") for _ in range(400)]
+    marked = [t.replace(" ", " | ") for t in plain[:250]]
+    others = [t.upper() for t in plain[:30]] + [t.replace(".", "") for t in plain[:30]]
+    rows = [(i, t, "large" if t in marked else "s", 0) for i, t in enumerate(plain + marked + others)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id for r in kept.collect()} == set(range(400))
+
+
+
 def test_mixing_reaches_target_shares(spark):
     sizes = {"large": 6_000, "small": 600, None: 300}
     rows = [(i, "word " * 20, s, 0) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
