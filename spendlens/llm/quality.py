@@ -20,8 +20,10 @@ from spendlens.llm.tables import read_table, stored
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# The share of a rule's votes on good documents that is expected to be against them.
+# The share of a rule's votes on good documents that is expected to be against them, unless the
+# votes on groups of at least MIN_GROUP documents show another.
 FALSE_ALARMS = 0.001
+MIN_GROUP = 100
 
 # For each rule its measure, and the values from which on it votes good and bad; in between, or
 # where the measure is null, it abstains.
@@ -97,10 +99,29 @@ class VoteModel:
         return [x / sum(odds) for x in odds]
 
 
+def false_alarm_rates(patterns: Sequence[tuple[Sequence[int], int]], rules: int) -> list[float]:
+    """How often each rule votes against good documents.
+
+    A rule that is often wrong, such as one against symbols where many good documents hold tables,
+    votes against about the same share of the documents that no other rule rejects and of those that
+    each other rule rejects. What a rule rightly rejects is mostly of one kind and spread unevenly
+    over these groups; its errors are then at most as frequent as expected."""
+    rates = []
+    for i in range(rules):
+        groups = [[(v[i], n) for v, n in patterns if v[i] and min([0, *v[:i], *v[i + 1:]]) == 0]]
+        groups += [[(v[i], n) for v, n in patterns if v[i] and v[k] < 0] for k in range(rules) if k != i]
+        counts = [(sum(n for v, n in g if v < 0), sum(n for _, n in g)) for g in groups]
+        told = [(against + 10 * FALSE_ALARMS) / (cast + 10) for against, cast in counts if cast >= MIN_GROUP]
+        # Of two rules that are independent of each other either may be wrong; a third one tells.
+        even = len(told) > 2 and max(told) <= 2 * min(told)
+        rates.append(min(told) if even else min([FALSE_ALARMS, *told]))
+    return rates
+
+
 def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 200) -> VoteModel:
     """Fit by expectation-maximisation to vote patterns and their numbers of documents."""
     rules = len(patterns[0][0]) if patterns else len(RULES)
-    model = VoteModel([0.8] + [0.2 / rules] * rules, [FALSE_ALARMS] * rules,
+    model = VoteModel([0.8] + [0.2 / rules] * rules, false_alarm_rates(patterns, rules),
                       [[1.0 if i == k else 0.5 for i in range(rules)] for k in range(rules)])
     for _ in range(rounds if patterns else 0):
         weighed = [(votes, n, model.shares(votes)) for votes, n in patterns]

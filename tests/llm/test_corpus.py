@@ -161,6 +161,16 @@ def test_a_large_source_that_one_rule_rejects_leaves_the_others(spark):
 
 
 
+def test_votes_for_a_document_outweigh_a_rule_that_is_often_wrong(spark):
+    # Every third document holds many symbols, whether it is prose or capitals without a stop.
+    draw = random.Random(3)
+    texts = [sentence(draw, 60).replace("or ", "or. ") for _ in range(1_200)]
+    texts = [t.upper().replace(".", "") if i % 4 == 0 else t for i, t in enumerate(texts)]
+    texts = [t.replace(" ", " | ") if i % 3 == 0 else t for i, t in enumerate(texts)]
+    rows = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id for r in quality.keep_good_documents(rows).collect()} == {i for i in range(1_200) if i % 4}
+
+
 def test_mixing_reaches_target_shares(spark):
     sizes = {"large": 6_000, "small": 600, None: 300}
     rows = [(i, "word " * 20, s, 0) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
