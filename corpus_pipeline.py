@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.llm.decontamination import remove_leaks
-from spendlens.llm.mixing import mix_sources
+from spendlens.llm.mixing import mix_sources, mixed_order
 from spendlens.llm.quality import keep_good_documents
 from spendlens.llm.similar_documents import keep_one_per_group
 from spendlens.llm.tables import read_table, stored
@@ -31,13 +31,14 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or thin out documents so that every source has an equal share, in random order."""
-    return mix_sources(docs).select(*docs.columns)
+    """Repeat or thin out documents so that every source has an equal share. `copy` numbers
+    the repetitions."""
+    return mix_sources(docs)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Write the token ids and return where each document's are."""
-    return encode_documents(spark, docs)
+    """Write the token ids in the random order of the mix and return where each document's are."""
+    return encode_documents(spark, docs, order=mixed_order())
 
 
 STAGES = [

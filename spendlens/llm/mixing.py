@@ -64,6 +64,11 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
     return sizes.select("source", (F.col("weight") / (sums["weight"] or 1.0) * total / F.col("chars")).alias("rate"))
 
 
+def mixed_order(seed: int = SEED) -> Column:
+    """What the mixed documents are sorted by, from their columns doc_id and copy."""
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("copy"))
+
+
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = SEED,
                 total_chars: float | None = None) -> DataFrame:
     """The documents, each repeated as its source requires, in random order over all partitions.
@@ -79,8 +84,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
                .withColumn("_copies", poisson_count(F.col("parts"), F.col("cumulative"), F.lit(seed), F.col("doc_id")))
                .where("_copies > 0"))
     copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("copy"))
-    return (copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
+    return (copies.withColumn("_order", mixed_order(seed)).repartition("_order").sortWithinPartitions("_order")
             .select(*docs.columns, "copy"))
 
 

@@ -1,4 +1,4 @@
-"""Token ids in ORC files, in document order.
+"""Token ids in ORC files, in document order or another.
 
 ORC stores the ids run-length encoded in stripes that can be read in parallel, and keeps row
 indexes and Bloom filters on the document ids, so a look-up by id skips most of a file."""
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import read_table, text_slices
@@ -25,11 +25,13 @@ ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc
 _FILE_SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
-    """Encode every text, append end_id, and write the ids to ORC files in ascending doc_id order.
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
+                      order: Column | None = None) -> None:
+    """Encode every text, append end_id, and write the ids to ORC files in ascending order of `order`,
+    an expression over the columns of docs, by default doc_id.
 
-    A null or empty text is end_id alone. Rows that share a doc_id are all written, in text order;
-    a null doc_id comes first. Other columns are ignored."""
+    A null or empty text is end_id alone. Rows that share a place are all written, in order of doc_id
+    and text; nulls come first. Other columns are ignored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, shard, start = load_vocabulary(tokenizer_path), TaskContext.get().partitionId(), 0
@@ -47,8 +49,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
             start += int(ends[-1])
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encode, _FILE_SCHEMA).write.options(**ORC_OPTIONS).orc(path))
+    place = [] if order is None else [order.alias("_place")]
+    rows = docs.select("doc_id", "text", *place)
+    (rows.repartitionByRange("_place" if place else "doc_id")
+     .sortWithinPartitions(*rows.columns[2:], "doc_id", "text").select("doc_id", "text").mapInArrow(encode, _FILE_SCHEMA).write.options(**ORC_OPTIONS).orc(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -83,8 +87,10 @@ def document_token_files(spark: SparkSession, source_dir: str, tokenizer_path: s
     return encode_documents(spark, read_table(spark, source_dir, "documents"), tokenizer_path)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The same for the given documents."""
+def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None,
+                     order: Column | None = None) -> DataFrame:
+    """The same for the given documents, in the given order."""
     path = fresh_dir(spark, "token-files")
-    write_token_files(docs, path, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_token_files(docs, path, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
+                      order=order)
     return token_checksums(read_token_files(spark, path))

@@ -6,6 +6,8 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from spendlens.llm.mixing import mixed_order
 from spendlens.llm.token_counts import prefix_token_counts
 from spendlens.llm.token_files import read_token_files, token_checksums, write_token_files
 from spendlens.llm.vocabulary import load_vocabulary, split_units
@@ -67,3 +69,14 @@ def test_token_files_round_trip(spark, tokenizer_path, tmp_path):
         assert (row.start, row.n_tokens, row.ids) == (start, len(ids), ids)
         assert sums[row.doc_id].ids_crc32 == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         start += len(ids)
+
+
+def test_token_files_keep_the_order_of_the_mix(spark, tokenizer_path):
+    # One long document and a small source, which is repeated many times.
+    rows = [(0, "word " * 4_000, "large")] + [(i, f"word {i}", "small") for i in range(1, 21)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.source_mixing(spark, docs, "")
+    written = corpus_pipeline.token_output(spark, mixed, "").orderBy("start").collect()
+    ids = [r.doc_id for r in written]
+    assert len(ids) == mixed.count() > 1_000 and sum(a == b for a, b in zip(ids, ids[1:])) < len(ids) / 5
+    assert ids == [r.doc_id for r in mixed.orderBy(mixed_order()).collect()]
