@@ -208,3 +208,18 @@ def test_chat_windows_read_back(spark):
         learned = "".join(t.text or "" for t in turns[row.conv_id] if t.role == "assistant")
         assert (row.n_turns, row.turns_sha256) == (len(turns[row.conv_id]), hashlib.sha256(said.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_chat_windows_hold_no_more_bytes_than_tokens_allowed(spark):
+    # Made-up turns: many short ones, and texts longer than a window.
+    long = {0: "7$ " * 300, 1: "é|\\<|" * 200, 2: "word"}
+    rows = [(c, k, "assistant" if k % 2 else "user", t if k == 3 else "1+1=2; " * 5) for c, t in long.items() for k in range(9)]
+    rows += [(3, 0, "system", "x" * 500), (3, 1, "assistant", "y" * 500)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_windows(turns, max_tokens=200, history_tokens=40)
+    assert max(len(r.text.encode()) for r in windows.collect()) <= 200
+    for row in chat_windows.conversation_digests(windows).collect():
+        own = [(r[2], r[3]) for r in rows if r[0] == row.conv_id]
+        said, learned = "".join(f"{r}\n{t}\n" for r, t in own), "".join(t for r, t in own if r == "assistant")
+        assert (row.n_turns, row.turns_sha256) == (len(own), hashlib.sha256(said.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
