@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -53,6 +54,20 @@ def _byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Memo(dict[str, bytes]):
+    """Token ids of units, worked out when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self._encode(unit)
+        if len(self) < MEMO_UNITS and len(unit) <= MEMO_CHARS:
+            self[unit] = ids
+        return ids
+
+
 class PrefixVocabulary:
     """Encodes with a byte-level BPE tokenizer file and counts tokens at every prefix."""
 
@@ -70,7 +85,8 @@ class PrefixVocabulary:
         self._endings.make_automaton()
         self._model = self.tokenizer.model
         self._follows: dict[tuple[int, int], bool] = {}
-        self._encoded: dict[str, bytes] = {}
+        self._units = _Memo(self._encode_unit)
+        self._pieces = _Memo(self._encode_piece)
         self._steps: dict[str, bytes] = {}
 
     def has_special(self, text: str) -> bool:
@@ -80,37 +96,21 @@ class PrefixVocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        known = self._encoded
-        encoded = []
-        for text in texts:
-            if self.has_special(text):
-                encoded.append(_little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids))
-                continue
-            units = split_units(text)
-            try:
-                encoded.append(b"".join([known[u] for u in units]))
-            except KeyError:
-                encoded.append(b"".join([known.get(u) or self._encode_unit(u) for u in units]))
-        return encoded
+        known = self._units.__getitem__
+        return [_little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids) if self.has_special(text)
+                else b"".join(map(known, split_units(text))) for text in texts]
 
     def _encode_unit(self, unit: str) -> bytes:
         if max(unit) < "\u0500":
             pieces = PIECES.findall(unit)
-            ids = self._encode_piece(unit) if len(pieces) == 1 else b"".join(
-                [self._encoded.get(p) or self._keep(p, self._encode_piece(p)) for p in pieces])
-        else:  # where versions of Unicode may differ, the library splits
-            ids = _little_endian(self.tokenizer.encode(unit, add_special_tokens=False).ids)
-        return self._keep(unit, ids)
+            return self._encode_piece(unit) if len(pieces) == 1 else b"".join(map(self._pieces.__getitem__, pieces))
+        # Where versions of Unicode may differ, the library splits.
+        return _little_endian(self.tokenizer.encode(unit, add_special_tokens=False).ids)
 
     def _encode_piece(self, piece: str) -> bytes:
         symbol = self._symbol
         return _little_endian([t.id for t in self._model.tokenize("".join([symbol[b] for b in piece.encode()]))])
 
-    def _keep(self, unit: str, ids: bytes) -> bytes:
-        if len(self._encoded) < MEMO_UNITS and len(unit) <= MEMO_CHARS:
-            self._encoded[unit] = ids
-        return ids
-
     # --- counts at every prefix -----------------------------------------------------------
 
     def _joins_cleanly(self, left: int, right: int) -> bool:
