@@ -24,17 +24,27 @@ MEMO_CHARS = 64
 # The split pattern of the byte-level BPE vocabularies this module reads.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_LOOSE_SPACE = re.compile(r"\s |[\x1c-\x1f]")
+# A space after another blank. It begins with the space, which is quick to find.
+_LOOSE_SPACE = re.compile(r" (?<=\s )")
+# Blanks to Python but not to the split pattern.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# The usual unit: a word and the marks after it, which are a piece each.
+_WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _BLANK_RUN = regex.compile(r"\s{2,}(?=\S)")
 # Contractions whose two-character prefix splits into two pieces.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
+def single_spaced(text: str) -> bool:
+    """Whether every space in the text begins a unit and follows another one."""
+    return text[:1] != " " and not _LOOSE_SPACE.search(text) and not any(c in text for c in _SEPARATORS)
+
+
 def split_units(text: str) -> list[str]:
     """The text's units, in order; joined they are the text."""
     first, *rest = text.split(" ")
     units = [first] if first else []
-    if text[:1] != " " and not _LOOSE_SPACE.search(text):
+    if single_spaced(text):
         units.extend([" " + part for part in rest])
         return units
     for part in rest:
@@ -86,6 +96,7 @@ class PrefixVocabulary:
         self._model = self.tokenizer.model
         self._follows: dict[tuple[int, int], bool] = {}
         self._units = _Memo(self._encode_unit)
+        self._spaced = _Memo(lambda unit: self._encode_unit(" " + unit))  # units by what follows their space
         self._pieces = _Memo(self._encode_piece)
         self._steps: dict[str, bytes] = {}
 
@@ -96,20 +107,32 @@ class PrefixVocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        known = self._units.__getitem__
-        return [_little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids) if self.has_special(text)
-                else b"".join(map(known, split_units(text))) for text in texts]
+        encoded = []
+        for text in texts:
+            if self.has_special(text):
+                encoded.append(_little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids))
+            elif single_spaced(text):
+                first, *rest = text.split(" ")
+                encoded.append(b"".join([self._units[first] if first else b"", *map(self._spaced.__getitem__, rest)]))
+            else:
+                encoded.append(b"".join(map(self._units.__getitem__, split_units(text))))
+        return encoded
 
     def _encode_unit(self, unit: str) -> bytes:
+        if usual := _WORD_AND_MARKS.fullmatch(unit):
+            word, marks = usual.groups()
+            return self._pieces[word] + self._pieces[marks] if marks else self._encode_piece(word)
         if max(unit) < "\u0500":
-            pieces = PIECES.findall(unit)
-            return self._encode_piece(unit) if len(pieces) == 1 else b"".join(map(self._pieces.__getitem__, pieces))
+            return b"".join(map(self._pieces.__getitem__, PIECES.findall(unit)))
         # Where versions of Unicode may differ, the library splits.
         return _little_endian(self.tokenizer.encode(unit, add_special_tokens=False).ids)
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbol = self._symbol
-        return _little_endian([t.id for t in self._model.tokenize("".join([symbol[b] for b in piece.encode()]))])
+        if piece[1:].isalpha() and piece.isascii():  # letters stand for themselves
+            symbols = piece.replace(" ", self._symbol[32])
+        else:
+            symbols = "".join([self._symbol[b] for b in piece.encode()])
+        return _little_endian([t.id for t in self._model.tokenize(symbols)])
 
     # --- counts at every prefix -----------------------------------------------------------
 
