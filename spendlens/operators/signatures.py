@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlens.functions.keys import SIGNATURE, complete_signature, signature_key
+from spendlens.sources.delimited import read_csv
 
 MATRIX_COLUMNS = ["contract_name", *SIGNATURE, "addkey"]
 
@@ -87,11 +87,8 @@ def frequency_threshold(matrix: DataFrame, transactions: DataFrame, min_proporti
 
 
 def read_injection_file(spark: SparkSession, path: str) -> DataFrame:
-    """Hand-written signature rows from a CSV file with a header, every column as text so
-    codes keep their leading zeros; an empty field is null."""
-    names = spark.read.option("header", "true").csv(path).columns
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.schema(schema).option("header", "true").option("nullValue", "").csv(path)
+    """Hand-written signature rows from a CSV file with a header."""
+    return read_csv(spark, path)
 
 
 def inject_signatures(matrix: DataFrame, injected: DataFrame) -> DataFrame:
