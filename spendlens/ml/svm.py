@@ -16,7 +16,7 @@ from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegress
 from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.ml.encode import collapse, fit_indicators
@@ -45,9 +45,19 @@ class LinearSvm:
         return scored.select(*keep, vector_to_array("rawPrediction")[1].alias(name))
 
     def save(self, path: str) -> None:
-        self.encoder.write().overwrite().save(f"{path}/encoder")
+        """Write the model to a new folder."""
+        self.encoder.save(f"{path}/encoder")
         if self.model is not None:
-            self.model.write().overwrite().save(f"{path}/svm")
+            self.model.save(f"{path}/svm")
+        spark = SparkSession.active()
+        spark.createDataFrame([(self.features, self.constant_label)], "features array<string>, constant_label int").write.json(f"{path}/inputs")
+
+
+def load_linear_svm(path: str) -> LinearSvm:
+    """A saved model, in any session."""
+    inputs = SparkSession.active().read.schema("features array<string>, constant_label int").json(f"{path}/inputs").first()
+    model = LinearSVCModel.load(f"{path}/svm") if inputs.constant_label is None else None
+    return LinearSvm(list(inputs.features), PipelineModel.load(f"{path}/encoder"), model, inputs.constant_label)
 
 
 def fit_linear_svm(df: DataFrame, features: list[str], label: str = "label", cost: float = 1.0,
@@ -120,6 +130,17 @@ class CalibratedSvm:
         scored = self.svm.margins(df)
         return scored.withColumn("probability", self.sigmoid.apply())
 
+    def save(self, path: str) -> None:
+        """Write the model and its sigmoid to a new folder."""
+        self.svm.save(path)
+        SparkSession.active().createDataFrame([(self.sigmoid.a, self.sigmoid.b)], "a double, b double").write.json(f"{path}/sigmoid")
+
+
+def load_calibrated_svm(path: str) -> CalibratedSvm:
+    """A saved model with its sigmoid, in any session."""
+    sigmoid = SparkSession.active().read.schema("a double, b double").json(f"{path}/sigmoid").first()
+    return CalibratedSvm(load_linear_svm(path), Sigmoid(sigmoid.a, sigmoid.b))
+
 
 def fit_calibrated_svm(df: DataFrame, features: list[str], key_cols: list[str], label: str = "label",
                        cost: float = 1.0, holdout: float = 0.2) -> CalibratedSvm:

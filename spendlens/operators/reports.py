@@ -8,11 +8,14 @@ never added across contracts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.keys import SIGNATURE
-from spendlens.operators.signatures import addressability_matrix, complete_signatures
+from spendlens.operators.signatures import addressability_matrix, complete_signatures, signature_counts
 
 AMOUNT = "dollars_obligated"
 MONEY = "decimal(28,2)"
@@ -113,3 +116,30 @@ def report_of_cells(contracts: DataFrame, matrix: DataFrame, cells: DataFrame, b
            .withColumn("addressable_market", F.coalesce("addressable_market", F.lit(0).cast(MONEY))))
     id_cols = [c for c in contracts.columns if c != "contract_name"]
     return out.select(*id_cols, "contract_name", *by, "actual_obligations", "addressable_market")
+
+
+def market_by_min_proportion(contracts: DataFrame, matrix: DataFrame, test: DataFrame, thresholds: Sequence[str | Decimal],
+                             amount: str = AMOUNT) -> DataFrame:
+    """For each contract and threshold: how many of its complete signatures are carried by at least that
+    share of the test rows, and the test spend that carries them.
+
+    A signature's share is compared with all thresholds once, in exact decimals, and gives the number of
+    those it reaches; the figures for all thresholds are then sums over these numbers in one pass."""
+    steps = sorted(Decimal(t) for t in thresholds)
+    total = test.agg(F.count(F.lit(1)).cast("decimal(20,0)")).scalar()
+    reached = sum((F.when(F.col("row_count").cast("decimal(20,0)") >= F.lit(t).cast("decimal(5,4)") * total, 1).otherwise(0)
+                   for t in steps), F.lit(0))
+    counts = signature_counts(test, amount).withColumn("reached", reached).drop("row_count")
+    keys = complete_signatures(matrix).select("contract_name", *SIGNATURE).distinct()
+    unseen = sum(t <= 0 for t in steps)
+    cells = keys.join(counts, SIGNATURE, "left").groupBy("contract_name", F.coalesce("reached", F.lit(unseen)).alias("reached")).agg(
+        F.count(F.lit(1)).alias("signatures"), F.sum("spend").alias("spend"))
+
+    def result(i: int, threshold: Decimal) -> Column:
+        total = lambda value, kind: F.coalesce(F.sum(F.when(F.col("reached") > i, F.col(value))), F.lit(0)).cast(kind)
+        return F.struct(F.lit(threshold).cast("decimal(5,4)").alias("min_proportion"), total("signatures", "long").alias("kept_signatures"),
+                        total("spend", MONEY).alias("addressable_market"))
+
+    named = contracts.select("contract_name").distinct().join(cells, "contract_name", "left")
+    results = named.groupBy("contract_name").agg(F.array(*[result(i, t) for i, t in enumerate(steps)]).alias("results"))
+    return results.select("contract_name", F.inline("results"))

@@ -14,6 +14,8 @@ from spendlens.functions.flags import recode_flags
 from spendlens.functions.keys import SIGNATURE, signature_key
 from spendlens.functions.money import format_currency
 from spendlens.operators import awards, periods, reports, signatures
+from spendlens.operators.backtest import recognised_business
+from spendlens.operators.overlap import signature_overlap
 from spendlens.operators.periods import ARCHIVE_WINDOW, TEST, TRAINING, Period
 from spendlens.operators.versions import latest_versions
 from spendlens.session import fresh_dir
@@ -22,6 +24,10 @@ from spendlens.sources.tables import write_table
 
 # The single contract examined by the one-contract jobs unless another is named.
 DEFAULT_CONTRACT = "OMNIBUS SUPPLY SCHEDULE"
+# Shares of all transactions below which signatures are filtered out.
+MIN_PROPORTIONS = ("0", "0.0001", "0.001", "0.01")
+# Fiscal years with three full years of the archive before them.
+BACKTEST_YEARS = range(2015, 2019)
 # Fiscal years in the training period.
 TRAINING_YEARS = 3
 MONEY = reports.MONEY
@@ -115,6 +121,30 @@ def gsa_report_latest_versions(spark: SparkSession, source_dir: str) -> DataFram
     return reports.addressable_report(training, test, reports.agency_contracts(training, "GSA"))
 
 
+def gsa_market_by_min_proportion(spark: SparkSession, source_dir: str,
+                                 min_proportions: tuple[str, ...] = MIN_PROPORTIONS) -> DataFrame:
+    """How far each GSA contract's addressable market shrinks when signatures that are rare among the
+    test rows are filtered out. At 0 it is the market of the GSA report."""
+    training, test = recoded_periods(spark, source_dir)
+    contracts = reports.agency_contracts(training, "GSA")
+    matrix = signatures.addressability_matrix(training, contracts=contracts)
+    return reports.market_by_min_proportion(contracts, matrix, test, min_proportions)
+
+
+def addressability_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each GSA contract's business in fiscal 2015-2018 carried signatures that it had
+    served in the three years before, to tell how far the method can be trusted."""
+    return recognised_business(recode_flags(read_award_actions(spark, source_dir)), BACKTEST_YEARS, TRAINING_YEARS)
+
+
+def contract_signature_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each pair of GSA contracts, how many complete signatures both served in training, to show
+    which vehicles compete for the same market."""
+    training, _ = recoded_periods(spark, source_dir)
+    matrix = signatures.addressability_matrix(training, contracts=reports.agency_contracts(training, "GSA"))
+    return signature_overlap(matrix)
+
+
 def contract_test_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual test-year obligations and row count of every named contract."""
     test = periods.date_range(read_award_actions(spark, source_dir), TEST)
@@ -331,6 +361,12 @@ def fas_pattern_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return signatures.sort_matrix(awards.pattern_matrix(actions))
 
 
+def schedule_award_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each schedule award, training-period spend placed on it directly and through the awards that
+    depend on it."""
+    return awards.award_rollup(read_award_actions(spark, source_dir))
+
+
 def fas_addressable_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test-year spend addressable by each contract name's schedule-pattern signatures,
     a null name being its own row."""

@@ -278,3 +278,50 @@ SELECT funding_agency_name,
                          THEN dollars_obligated END), 0) AS DECIMAL(28,2)),
   CAST(COALESCE(SUM(dollars_obligated), 0) AS DECIMAL(28,2))
 FROM test x GROUP BY funding_agency_name"""
+
+CONTRACT_SIGNATURE_OVERLAP_SQL = f"""
+WITH {RECODED},
+matrix AS (SELECT DISTINCT contract_name, {SIG_COLS} FROM training WHERE contract_name IN ({GSA_CONTRACTS}))
+SELECT a.contract_name, b.contract_name, COUNT(*)
+FROM matrix a JOIN matrix b ON {_match('a', 'b')} AND a.contract_name < b.contract_name
+GROUP BY 1, 2"""
+
+GSA_MARKET_BY_MIN_PROPORTION_SQL = f"""
+WITH {RECODED},
+contracts AS ({GSA_CONTRACTS}),
+shares AS (
+  SELECT DISTINCT m.contract_name, {", ".join(f"m.{c}" for c in _SIG)},
+    (SELECT COUNT(*) FROM test x WHERE {_match('m', 'x')}) AS own, (SELECT COUNT(*) FROM test) AS total,
+    (SELECT SUM(dollars_obligated) FROM test x WHERE {_match('m', 'x')}) AS spend
+  FROM training m WHERE contract_name IN (SELECT contract_name FROM contracts) AND {ADDKEY} IS NOT NULL)
+SELECT c.contract_name, CAST(t.part / 10000 AS DECIMAL(5,4)), COUNT(s.contract_name),
+  CAST(COALESCE(SUM(s.spend), 0) AS DECIMAL(28,2))
+FROM contracts c CROSS JOIN (VALUES (0), (1), (10), (100)) t(part)
+LEFT JOIN shares s ON s.contract_name = c.contract_name AND s.own * 10000 >= t.part * s.total
+GROUP BY 1, 2"""
+
+ADDRESSABILITY_BACKTEST_SQL = f"""
+WITH {RECODED},
+dated AS (SELECT *, year(date_signed + INTERVAL 3 MONTH) AS fy FROM r WHERE contract_name IS NOT NULL),
+contracts AS (
+  SELECT DISTINCT contract_name, n FROM dated, (VALUES (2015), (2016), (2017), (2018)) y(n)
+  WHERE managing_agency = 'GSA' AND fy BETWEEN n - 3 AND n - 1),
+own AS (
+  SELECT c.contract_name, c.n, x.dollars_obligated, EXISTS (
+    SELECT 1 FROM dated m WHERE m.contract_name = c.contract_name AND m.fy BETWEEN c.n - 3 AND c.n - 1 AND {_match('m', 'x')}) AS known
+  FROM contracts c JOIN dated x ON x.contract_name = c.contract_name AND x.fy = c.n)
+SELECT c.contract_name, c.n, COUNT(known), COUNT(*) FILTER (known),
+  CAST(COALESCE(SUM(dollars_obligated), 0) AS DECIMAL(28,2)),
+  CAST(COALESCE(SUM(dollars_obligated) FILTER (known), 0) AS DECIMAL(28,2))
+FROM contracts c LEFT JOIN own USING (contract_name, n) GROUP BY 1, 2"""
+
+SCHEDULE_AWARD_SPEND_SQL = """
+WITH t AS (SELECT * FROM award_actions WHERE date_signed BETWEEN DATE '2013-10-01' AND DATE '2016-09-30'),
+ids AS (SELECT reference_piid AS id FROM t UNION SELECT idv_ref_idv_piid FROM t),
+dependent AS (SELECT * FROM t WHERE reference_piid IS DISTINCT FROM idv_ref_idv_piid)
+SELECT id, (SELECT COUNT(*) FROM t WHERE reference_piid = id),
+  CAST(COALESCE((SELECT SUM(dollars_obligated) FROM t WHERE reference_piid = id), 0) AS DECIMAL(28,2)),
+  (SELECT COUNT(DISTINCT reference_piid) FROM dependent WHERE idv_ref_idv_piid = id),
+  (SELECT COUNT(*) FROM dependent WHERE idv_ref_idv_piid = id),
+  CAST(COALESCE((SELECT SUM(dollars_obligated) FROM dependent WHERE idv_ref_idv_piid = id), 0) AS DECIMAL(28,2))
+FROM ids WHERE regexp_matches(id, '^GS..[FKQT]')"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import fiscal_year
 from spendlens.functions.flags import recode_flags
 from spendlens.functions.keys import signature_key
-from spendlens.operators import periods
+from spendlens.operators import periods, restatement
 from spendlens.operators.versions import latest_versions, upsert
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_award_actions, register_table
@@ -90,3 +90,30 @@ def upsert_extract_rows(spark: SparkSession, source_dir: str, delivery_dir: str,
     merged = upsert(current, records)
     out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "merged_actions")
     return write_table(merged, f"{out}/actions")
+
+
+def delivery_restatement(spark: SparkSession, source_dir: str, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How delivered records change each GSA contract's actual and addressable spend: both amounts
+    before and after. A contract that only one of the two reports has is null in the other's.
+
+    The archive is reduced to current versions and summed into cells once, as the tables `versions`
+    and `cells`. The delivery then changes only the cells of transactions that it touches. For the next
+    delivery, `restated_cells` takes the place of `cells`, and `new_versions` is added to `versions`."""
+    out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "restatement")
+    archive = read_award_actions(spark, source_dir).select(*restatement.VERSION_COLUMNS)
+    versions = write_table(latest_versions(archive), f"{out}/versions")
+    cells = write_table(restatement.report_cells(versions), f"{out}/cells")
+    _, restated = restate(versions, cells, read_delivery(spark, delivery_dir), out)
+    before, after = (restatement.report_from_cells(c).toDF("contract_name", f"actual_{when}", f"addressable_{when}")
+                     for c, when in ((cells, "before"), (restated, "after")))
+    return before.join(after, "contract_name", "full").select(
+        "contract_name", "actual_before", "actual_after", "addressable_before", "addressable_after")
+
+
+def restate(versions: DataFrame, cells: DataFrame, records: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The versions that a delivery adds, and the report's cells with its changes, both as new tables."""
+    records = write_table(records.select(*restatement.VERSION_COLUMNS), f"{output_dir}/records")
+    before, after = restatement.delivered_versions(versions, records)
+    before, after = write_table(before, f"{output_dir}/replaced_versions"), write_table(after, f"{output_dir}/new_versions")
+    changes = restatement.report_cells(restatement.version_changes(before, after))
+    return after, write_table(restatement.add_cells(cells, changes), f"{output_dir}/restated_cells")

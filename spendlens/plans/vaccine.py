@@ -6,6 +6,7 @@ only coefficients, level vocabularies and importances reach the driver."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -22,12 +23,14 @@ from spendlens.ml.knn import knn_predict
 from spendlens.ml.selection import shadow_feature_selection
 from spendlens.ml.svm import (
     MODEL, fit_calibrated_svm, fit_linear_svm, fit_stacked_encoder, fit_stacked_sigmoids, fit_stacked_svm,
-    holdout_flag, stack_by_model,
+    holdout_flag, load_calibrated_svm, stack_by_model,
 )
 from spendlens.operators.folds import assign_folds
 from spendlens.operators.periods import Period, date_range
+from spendlens.plans.ingest import read_delivery
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_award_actions
+from spendlens.sources.tables import write_table
 
 ROW_KEY = ["action_id", "last_modified"]
 FOLD_ORDER = ["date_signed", "action_id", "last_modified"]
@@ -100,6 +103,64 @@ def svm_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.probabilities(rows).select(*ROW_KEY, "label", "margin", "probability")
 
 
+def save_vaccine_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> str:
+    """Fit the linear SVM and its sigmoid on the whole cohort and save both. Returns the folder, which
+    must be new."""
+    path = model_dir or fresh_dir(spark, "vaccine_model")
+    rows = labeled_cohort(spark, source_dir).withColumnRenamed("vaccine", "label")
+    fit_calibrated_svm(rows, C.LINEAR_FEATURES, ROW_KEY).save(path)
+    return path
+
+
+def score_delivered_purchases(spark: SparkSession, delivery_dir: str, model_dir: str) -> DataFrame:
+    """Delivered drug purchases scored by a saved model, to find vaccines whose description doesn't say
+    so: probability, predicted (1 above 0.5), and keyword, which is 1 if the description does say so.
+
+    Nothing is fitted. Every record of every file that belongs to the cohort and has all inputs is
+    scored, whatever its date; levels that the model doesn't know count as none."""
+    purchases = C.cohort(read_delivery(spark, delivery_dir)).dropna(how="any", subset=C.LINEAR_FEATURES)
+    scored = load_calibrated_svm(model_dir).probabilities(purchases)
+    return scored.select("file_name", *ROW_KEY, "probability", probability_to_label("probability").alias("predicted"),
+                         F.col("vaccine").alias("keyword"))
+
+
+def yearly_predictions(rows: DataFrame, years: Sequence[int], features: list[str]) -> dict[int, DataFrame]:
+    """For each fiscal year its rows (with `label` and `fiscal_year`), predicted by a linear SVM that was
+    fitted on all rows of earlier years. Without earlier rows, `predicted` is null.
+
+    Rows are collapsed once, with counts; each collapsed row trains the models of all later years. Every
+    model has a fit of its own, so labels of later years can't sway it, and the fits run at once."""
+    counts = rows.groupBy(*features, "label", "fiscal_year").agg(F.count(F.lit(1)).cast("double").alias("weight")).cache()
+    first = counts.agg(F.min("fiscal_year")).first()[0]
+
+    def predict(year: int) -> DataFrame:
+        own = rows.where(F.col("fiscal_year") == year)
+        if first is None or first >= year:
+            return own.withColumn("predicted", F.lit(None).cast("int"))
+        model = fit_linear_svm(counts.where(F.col("fiscal_year") < year), features, weight="weight")
+        return model.margins(own).withColumn("predicted", (F.col("margin") > 0).cast("int")).drop("margin")
+
+    with ThreadPoolExecutor(max_workers=len(years)) as pool:
+        frames = dict(zip(years, pool.map(predict, years)))
+    counts.unpersist()
+    return frames
+
+
+def vaccine_yearly_backtest(spark: SparkSession, source_dir: str, output_dir: str | None = None, show: bool = True) -> DataFrame:
+    """Purchases of fiscal 2013-2017 predicted as vaccine or not by models that know only earlier years.
+    Written as a table for each year, `fy<year>`; prints each year's accuracy."""
+    rows = labeled_cohort(spark, source_dir).withColumnRenamed("vaccine", "label").withColumn("fiscal_year", fiscal_year("date_signed"))
+    out = output_dir or fresh_dir(spark, "vaccine_yearly_backtest")
+    frames = {year: write_table(frame.select("fiscal_year", *ROW_KEY, "label", "predicted"), f"{out}/fy{year}")
+              for year, frame in yearly_predictions(rows, COHORT_YEARS, C.LINEAR_FEATURES).items()}
+    table = reduce(DataFrame.unionByName, frames.values())
+    if show:
+        right = F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy")
+        for row in table.groupBy("fiscal_year").agg(right).orderBy("fiscal_year").collect():
+            print(f"fiscal {row.fiscal_year} accuracy {row.accuracy}")
+    return table
+
+
 def cross_validated_probabilities(rows: DataFrame, features: list[str], k: int = FOLDS) -> DataFrame:
     """Out-of-fold probabilities: for each fold, an SVM fit on the other folds scores that
     fold, through a sigmoid fitted on margins of held-out rows of those other folds from a

@@ -184,3 +184,41 @@ def test_year_ahead_models_beat_majority_share(spark, sf01):
     assert len(counts) == 1
     for r in rows.values():
         assert r.accuracy > r.majority_share
+
+
+def test_a_saved_model_scores_without_a_fit(spark, tmp_path, monkeypatch):
+    from pyspark.ml.classification import LinearSVC, LogisticRegression
+
+    from spendlens.ml.svm import load_calibrated_svm
+    rows = planted(spark)
+    model = fit_calibrated_svm(rows, ["vendor", "industry"], ["action_id"])
+    model.save(f"{tmp_path}/model")
+    fit_linear_svm(rows.where("label = 1"), ["vendor"]).save(f"{tmp_path}/constant")
+    want = {r.action_id: r.probability for r in model.probabilities(rows).collect()}
+    for kind in (LinearSVC, LogisticRegression):
+        monkeypatch.setattr(kind, "fit", None)
+    loaded = load_calibrated_svm(f"{tmp_path}/model")
+    assert {r.action_id: r.probability for r in loaded.probabilities(rows).collect()} == want
+    unseen = spark.createDataFrame([("new", "new")], "vendor string, industry string")
+    assert 0 <= loaded.probabilities(unseen).first().probability <= 1
+    from spendlens.ml.svm import load_linear_svm
+    assert load_linear_svm(f"{tmp_path}/constant").margins(unseen).first().margin == 1.0
+
+
+def test_a_years_labels_change_no_prediction_up_to_that_year(spark):
+    from spendlens.plans.vaccine import yearly_predictions
+    rows = planted(spark).withColumn("fiscal_year", (F.lit(2012) + F.col("action_id") % 5).cast("int"))
+    rows = rows.withColumn("label", F.when(F.col("fiscal_year") == 2012, 1).otherwise(F.col("label")))
+    years, features = [2012, 2013, 2014, 2015, 2016], ["vendor", "industry"]
+
+    def predict(frame):
+        frames = yearly_predictions(frame, years, features)
+        return {y: {r.action_id: r.predicted for r in f.collect()} for y, f in frames.items()}
+
+    before = predict(rows)
+    after = predict(rows.withColumn("label", F.when(F.col("fiscal_year") == 2014, 1 - F.col("label")).otherwise(F.col("label"))))
+    assert set(before[2012].values()) == {None} and set(before[2013].values()) == {1}
+    assert all(before[y] == after[y] for y in (2012, 2013, 2014)) and before[2015] != after[2015]
+    truth = {r.action_id: r.label for r in rows.where("fiscal_year = 2016").collect()}
+    positives = sum(truth.values())
+    assert sum(truth[i] == p for i, p in before[2016].items()) > max(positives, len(truth) - positives)

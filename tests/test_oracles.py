@@ -41,6 +41,10 @@ CASES = [
     (addr.signature_competition, addr_sql.SIGNATURE_COMPETITION_SQL),
     (addr.vendor_market_share, addr_sql.VENDOR_MARKET_SHARE_SQL),
     (addr.addressable_market_by_agency, addr_sql.ADDRESSABLE_MARKET_BY_AGENCY_SQL),
+    (addr.contract_signature_overlap, addr_sql.CONTRACT_SIGNATURE_OVERLAP_SQL),
+    (addr.gsa_market_by_min_proportion, addr_sql.GSA_MARKET_BY_MIN_PROPORTION_SQL),
+    (addr.addressability_backtest, addr_sql.ADDRESSABILITY_BACKTEST_SQL),
+    (addr.schedule_award_spend, addr_sql.SCHEDULE_AWARD_SPEND_SQL),
     (legacy.legacy_date_range, legacy_sql.LEGACY_DATE_RANGE_SQL),
     (legacy.legacy_psc_subset, legacy_sql.LEGACY_PSC_SUBSET_SQL),
     (legacy.legacy_psc_codes, legacy_sql.LEGACY_PSC_CODES_SQL),
@@ -59,7 +63,7 @@ CASES = [
 ]
 
 # Jobs also checked on the small tables with nulls, repeated rows and repeated keys.
-ODD_CASES = CASES[:8] + CASES[33:40]
+ODD_CASES = CASES[:8] + CASES[33:44]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
