@@ -26,7 +26,7 @@ from spendlens.llm.vocabulary import load_vocabulary
 
 MAX_TOKENS = 2048
 END_ID = 0
-_PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, shard int, "
+_PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, shard int, "
                  "nth long")
 
 
@@ -124,13 +124,10 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TO
             nth = np.empty(len(row), np.int64)
             nth[order] = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + made[length[order]]
             made[own] += counts
-            sums = [zlib.crc32(memoryview(encoded[r])[4 * a:4 * (a + n)]) for r, a, n in zip(row.tolist(), start.tolist(), length.tolist())]
-            ids = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(length)).astype(np.int32)),
-                pa.Array.from_buffers(pa.int32(), int(length.sum()), [None, pa.py_buffer(b"".join(encoded))]))
+            ids = [encoded[r][4 * a:4 * (a + n)] for r, a, n in zip(row.tolist(), start.tolist(), length.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array((start + max_tokens - 1) // max_tokens, pa.int32()),
-                 pa.array(start), pa.array(length), pa.array(sums, pa.int64()), ids,
+                 pa.array(start), pa.array(length), pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(np.full(len(row), shard, np.int32)), pa.array(nth)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "shard", "nth"])
 
@@ -139,7 +136,8 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TO
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Each document's pieces with their place: doc_id, piece, start, length, ids_crc32, ids,
-    sequence_id and offset. A sequence holds at most max_tokens tokens, without gaps.
+    sequence_id and offset. A sequence holds at most max_tokens tokens, without gaps. ids are
+    little-endian unsigned 32-bit integers.
 
     A null or empty text is end_id alone. Repeated rows and rows without a doc_id are packed like any
     other; other columns are ignored. An empty table gives no pieces."""
@@ -167,7 +165,8 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     """sequence_id, ids, and the lengths of the pieces in them, over which attention shouldn't reach."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.length").alias("lengths"))
+        "sequence_id", F.aggregate("parts.ids", F.lit(b""), lambda all_ids, ids: F.concat(all_ids, ids)).alias("ids"),
+        F.col("parts.length").alias("lengths"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:

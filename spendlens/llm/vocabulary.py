@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import regex
@@ -83,16 +83,10 @@ class PrefixVocabulary:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        symbols = _byte_symbols()
-        self._symbol = {b: c for c, b in symbols.items()}
+        self._symbol = {b: c for c, b in _byte_symbols().items()}
         self._special = sorted({t.content for t in self.tokenizer.get_added_tokens_decoder().values()})
         self._text = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
                       if token not in self._special}
-        # Finds the tokens that end at each byte, longest first. Bytes stand as Latin-1 characters.
-        self._endings = ahocorasick.Automaton()
-        for i, token in self._text.items():
-            self._endings.add_word("".join([chr(symbols[c]) for c in token]), (i, len(token)))
-        self._endings.make_automaton()
         self._model = self.tokenizer.model
         self._follows: dict[tuple[int, int], bool] = {}
         self._units = _Memo(self._encode_unit)
@@ -100,6 +94,15 @@ class PrefixVocabulary:
         self._pieces = _Memo(self._encode_piece)
         self._steps: dict[str, bytes] = {}
 
+    @cached_property
+    def _endings(self) -> ahocorasick.Automaton:
+        """Finds the tokens that end at each byte, longest first. Bytes stand as Latin-1 characters."""
+        symbols, endings = _byte_symbols(), ahocorasick.Automaton()
+        for i, token in self._text.items():
+            endings.add_word("".join([chr(symbols[c]) for c in token]), (i, len(token)))
+        endings.make_automaton()
+        return endings
+
     def has_special(self, text: str) -> bool:
         return any(s in text for s in self._special)
 

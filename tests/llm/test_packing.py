@@ -72,12 +72,12 @@ def test_packed_documents_read_back(spark, tokenizer_path):
     for doc_id, text, *_ in set(rows):
         ids = [*encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r for r in found if r.doc_id == doc_id), key=lambda r: r.piece)[::rows.count((doc_id, text, "x", 0))]
-        assert sum([r.ids for r in own], []) == ids and all(r.length == 64 for r in own[1:])
+        assert b"".join(r.ids for r in own) == struct.pack(f"<{len(ids)}I", *ids) and all(r.length == 64 for r in own[1:])
         assert [(r.piece, r.start) for r in own] == [(k, sum(o.length for o in own[:k])) for k in range(len(own))]
-        assert all(r.ids_crc32 == zlib.crc32(struct.pack(f"<{r.length}I", *r.ids)) for r in own)
+        assert all(r.ids_crc32 == zlib.crc32(r.ids) for r in own)
     sequences = training_sequences(packed).collect()
     lengths = [r.length for r in found]
     assert sorted(sum(r.lengths) for r in sequences) == best_fit(lengths, 64)
     ids = {r.sequence_id: r.ids for r in sequences}
-    assert all(ids[r.sequence_id][r.offset:r.offset + r.length] == r.ids for r in found)
+    assert all(ids[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)] == r.ids for r in found)
     assert pack_documents(spark.createDataFrame([], DOCS), tokenizer_path).count() == 0
