@@ -6,30 +6,33 @@ over features of the absolute differences of their numbers. A row takes the majo
 of its k nearest training rows, every row tied at the k-th distance included; a tied vote
 gives 0. k is chosen from candidates on held-out training rows.
 
-The search is exact without pairing every query with every training row. Both sides are
-first collapsed to distinct number tuples (training tuples carry positive and negative
-counts). Training tuples are bucketed in a grid of cell width h; each query tuple looks in
-its own and the 26 adjacent cells. Any tuple outside that block is farther than h, so when
-the k-th nearest candidate is within h the answer is final; otherwise the query moves to
-the next round with a coarser grid. A closing round settles the rest from per-cell row
-counts of a fixed grid (numbers lie in [0, 1], so it has at most 8^3 cells): cells sorted by
-their farthest possible distance give a radius that surely holds k rows, and only tuples
-of cells that can lie within that radius are compared."""
+The search is exact without pairing every query with every training row. Both sides are first
+collapsed to distinct number tuples (training tuples carry positive and negative counts). Training
+tuples are put into cells, and a cell that holds more than a set number of them is cut into smaller
+ones, so cells stay small however tuples crowd. A query goes down from the cell that holds all to the
+small ones: the cells that it has reached give a distance within which k rows surely lie, and cells
+that are farther away are left behind."""
 
 from __future__ import annotations
 
-import itertools
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.session import fresh_dir
+from spendlens.sources.tables import write_table
+
 CANDIDATE_K = (1, 3, 5, 7, 9)
-GRID_WIDTHS = (1 / 32, 1 / 4)
-# Cell width of the closing round, whose per-query work is bounded by the cell count.
-BOUND_WIDTH = 1 / 8
+# A cell with more tuples is cut into CUTS parts along each feature.
+CELL_TUPLES = 256
+CUTS = 4
+# Numbers have 12 decimals, which so many cuts tell apart.
+MAX_LEVELS = 20
+# Sums of distances may differ in their last digits.
+ROUNDING = 1e-9
 
 
 @dataclass
@@ -89,108 +92,90 @@ def _votes_within(cands: Column, d_k: Column) -> Column:
                                                (acc["neg"] + x["neg"]).alias("neg")))
 
 
-def _vote(cand: DataFrame, q_cols: list[str], ks, settle_all: bool) -> DataFrame:
-    """Per query: its candidates gathered and sorted by distance, the largest k's distance
-    d_max and the (pos, neg) votes of every k."""
+def _vote(cand: DataFrame, q_cols: list[str], ks) -> DataFrame:
+    """Per query: its candidates gathered and sorted by distance, and the (pos, neg) votes of every k.
+    With fewer than k candidates all of them vote."""
     k_max = max(ks)
     gathered = cand.groupBy(*q_cols).agg(F.sort_array(F.collect_list("cand")).alias("cands"))
     running = gathered.select(*q_cols, "cands", _running_counts(F.slice("cands", 1, k_max)).alias("running"))
-    reach = _kth_distance(F.col("running"), k_max)
-    if settle_all:
-        reach = F.coalesce(reach, F.array_max(F.transform("cands", lambda x: x["dist"])))
-    # Every k's neighbours lie within the largest k's distance: keep only that prefix.
-    trimmed = running.select(*q_cols, "running", reach.alias("d_max"),
-                             F.filter("cands", lambda x: x["dist"] <= reach).alias("near"))
-    columns = [*q_cols, "d_max"]
-    for k in ks:
-        d_k = _kth_distance(F.col("running"), k)
-        if settle_all:
-            d_k = F.coalesce(d_k, F.col("d_max"))
-        columns.append(_votes_within(F.col("near"), d_k).alias(f"v_{k}"))
-    return trimmed.select(*columns)
-
-
-def _bounded_candidates(pending: DataFrame, train: DataFrame, features: list[str], k_max: int,
-                        width: float = BOUND_WIDTH) -> DataFrame:
-    """Candidates for the last queries from per-cell bounds on a fixed grid.
-
-    For a query and a cell [a, a + w] per axis, the L1 distance to any tuple in the cell lies
-    between the sums over axes of max(0, a - q, q - a - w) and max(|q - a|, |q - a - w|).
-    Sorting cells by the upper bound, the smallest bound whose running row count reaches k
-    is a radius that surely holds k rows; only cells whose lower bound is within it can hold
-    a nearer tuple or a tie."""
+    farthest = F.element_at("cands", -1)["dist"]
+    return running.select(*q_cols, *[
+        _votes_within(F.col("cands"), F.coalesce(_kth_distance(F.col("running"), k), farthest)).alias(f"v_{k}") for k in ks])
+
+
+def _cell_path(t_cols: list[str]) -> Column:
+    """The cell of a tuple at every level: its first n characters name the cell at level n."""
+    def part(level: int) -> Column:
+        cuts = CUTS ** level
+        place = F.lit(0)
+        for c in t_cols:
+            place = place * CUTS + F.least(F.floor(F.col(c) * cuts), F.lit(cuts - 1)) % CUTS
+        return F.char(place + ord("0"))
+    return F.concat(*[part(level) for level in range(1, MAX_LEVELS + 1)])
+
+
+def build_cells(train: DataFrame, features: list[str], cell_tuples: int = CELL_TUPLES) -> list[DataFrame]:
+    """The cells of each level, from the one that holds all tuples (t_<f>, pos, neg, path) on: `cell`,
+    the cell it was cut from, the number of rows, the tuples' range in each feature, and whether the cell
+    is left whole."""
+    levels: list[DataFrame] = []
+    for level in range(MAX_LEVELS + 1):
+        ranges = [f(f"t_{name}").alias(f"{end}_{name}") for name in features for f, end in ((F.min, "low"), (F.max, "high"))]
+        cells = train.groupBy(F.substring("path", 1, level).alias("cell")).agg(
+            (F.count(F.lit(1)) <= (cell_tuples if level < MAX_LEVELS else 1 << 62)).alias("whole"),
+            F.sum(F.col("pos") + F.col("neg")).alias("rows"), *ranges)
+        cells = cells.withColumn("parent", F.substring("cell", 1, max(level - 1, 0)))
+        if levels:
+            cut = levels[-1].where(~F.col("whole")).select(F.col("cell").alias("parent"))
+            cells = cells.join(cut, "parent", "left_semi")
+        levels.append(write_table(cells, fresh_dir(train.sparkSession, "knn-cells")))
+        if levels[-1].where(~F.col("whole")).isEmpty():
+            break
+    return levels
+
+
+def _nearest_cells(queries: DataFrame, levels: list[DataFrame], features: list[str], k: int) -> DataFrame:
+    """For each query the whole cells that can hold one of its k nearest rows, or one tied with them.
+
+    A cell's rows lie between the nearest and the farthest corner of the tuples' ranges. With cells
+    sorted by the farthest corner, the first whose running row count reaches k gives a radius that
+    surely holds k rows."""
     q_cols = [f"q_{f}" for f in features]
-    t_cols = [f"t_{f}" for f in features]
-    cell_cols = [f"c{j}" for j in range(len(features))]
-    cells = train.select(*t_cols, "pos", "neg",
-                         *[F.floor(F.col(c) / width).cast("long").alias(f"c{j}") for j, c in enumerate(t_cols)])
-    occupancy = cells.groupBy(*cell_cols).agg(F.sum(F.col("pos") + F.col("neg")).alias("rows"))
-    lower, upper = None, None
-    for j, q in enumerate(q_cols):
-        a = F.col(f"c{j}") * width
-        lo = F.greatest(F.lit(0.0), a - F.col(q), F.col(q) - a - width)
-        hi = F.greatest(F.abs(F.col(q) - a), F.abs(F.col(q) - a - width))
-        lower = lo if lower is None else lower + lo
-        upper = hi if upper is None else upper + hi
-    # Each query lists the fixed grid's cells (numbers lie in [0, 1]) and meets the occupied
-    # ones by an equi-join: at most (1/width + 1)^d rows per query, set by the grid alone.
-    axis = F.sequence(F.lit(0).cast("long"), F.lit(int(math.floor(1 / width))).cast("long"))
-    grid = pending.select(*q_cols)
-    for c in cell_cols:
-        grid = grid.withColumn(c, F.explode(axis))
-    bounds = grid.join(occupancy, cell_cols).select(*q_cols, *cell_cols, "rows",
-                                                    lower.alias("lower"), upper.alias("upper"))
-    by_upper = Window.partitionBy(*q_cols).orderBy("upper").rangeBetween(Window.unboundedPreceding, 0)
-    radius = (bounds.withColumn("held", F.sum("rows").over(by_upper))
-              .groupBy(*q_cols).agg(F.coalesce(F.min(F.when(F.col("held") >= k_max, F.col("upper"))),
-                                               F.max("upper")).alias("radius")))
-    near_cells = bounds.join(radius, q_cols).where(F.col("lower") <= F.col("radius")).select(*q_cols, *cell_cols)
-    return near_cells.join(cells, cell_cols).select(
-        *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
+    low = lambda f: F.greatest(F.lit(0.0), F.col(f"low_{f}") - F.col(f"q_{f}"), F.col(f"q_{f}") - F.col(f"high_{f}"))
+    high = lambda f: F.greatest(F.abs(F.col(f"q_{f}") - F.col(f"low_{f}")), F.abs(F.col(f"q_{f}") - F.col(f"high_{f}")))
+    query = Window.partitionBy(*q_cols)
+    reached = None
+    for cells in levels:
+        if reached is None:
+            opened = queries.withColumn("parent", F.lit(""))
+        else:
+            opened = reached.where(~F.col("whole")).select(*q_cols, F.col("cell").alias("parent"))
+        opened = opened.join(cells, "parent").select(*q_cols, "cell", "whole", "rows", sum(map(low, features), F.lit(0.0)).alias("nearest"),
+                                                     sum(map(high, features), F.lit(0.0)).alias("farthest"))
+        found = opened if reached is None else opened.unionByName(reached.where("whole"))
+        held = found.withColumn("held", F.sum("rows").over(query.orderBy("farthest").rangeBetween(Window.unboundedPreceding, 0)))
+        radius = F.coalesce(F.min(F.when(F.col("held") >= k, F.col("farthest"))).over(query), F.max("farthest").over(query))
+        reached = held.withColumn("radius", radius).where(F.col("nearest") <= F.col("radius") + ROUNDING).drop("held", "radius")
+        reached = write_table(reached, fresh_dir(queries.sparkSession, "knn-reached"))
+    return reached.select(*q_cols, "cell")
 
 
 def neighbour_votes(queries: DataFrame, train: DataFrame, features: list[str], ks=CANDIDATE_K,
-                    widths=GRID_WIDTHS) -> DataFrame:
+                    cell_tuples: int = CELL_TUPLES) -> DataFrame:
     """For each distinct query tuple (columns q_<f>) and each k: positive and negative
     counts among its k nearest training tuples (columns t_<f>, pos, neg), ties included.
-    Returns (q_<f>..., k, pos, neg).
-
-    Each round joins pending queries to the training tuples of their neighbouring cells and
-    gathers each query's candidates, sorted by distance, into one array; k-th distances and
-    votes are then array functions on that row. Rounds are materialised one at a time and
-    stop as soon as no query is pending."""
-    k_max = max(ks)
+    Returns (q_<f>..., k, pos, neg)."""
     q_cols = [f"q_{f}" for f in features]
-    t_cols = [f"t_{f}" for f in features]
-    pending = queries.select(*q_cols).distinct().cache()
-    neighbours = itertools.product((-1, 0, 1), repeat=len(features))
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in neighbours])
-    settled = []
-    for h in widths:
-        if pending.isEmpty():
-            break
-        cells = train.select(*t_cols, "pos", "neg",
-                             *[F.floor(F.col(c) / h).cast("long").alias(f"c{j}") for j, c in enumerate(t_cols)])
-        probes = pending.withColumn("_off", F.explode(offsets)).select(
-            *q_cols, *[(F.floor(F.col(c) / h).cast("long") + F.col("_off")[j]).alias(f"c{j}")
-                       for j, c in enumerate(q_cols)])
-        cand = probes.join(cells, [f"c{j}" for j in range(len(features))]).select(
-            *q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
-        done = _vote(cand, q_cols, ks, settle_all=False).where(F.col("d_max") <= F.lit(h)).cache()
-        settled.append(done)
-        # Unsettled queries, those with no candidate at all included, try a coarser grid.
-        pending = pending.join(done.select(*q_cols), q_cols, "left_anti").cache()
-    if not pending.isEmpty():
-        settled.append(_vote(_bounded_candidates(pending, train, features, k_max), q_cols, ks, settle_all=True))
-    if not settled:
-        return queries.select(*q_cols).limit(0).select(
-            *q_cols, F.lit(0).alias("k"), F.lit(0).cast("long").alias("pos"), F.lit(0).cast("long").alias("neg"))
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
+    train = write_table(train.withColumn("path", _cell_path([f"t_{f}" for f in features])), fresh_dir(train.sparkSession, "knn-tuples"))
+    levels = build_cells(train, features, cell_tuples)
+    near = _nearest_cells(queries.select(*q_cols).distinct(), levels, features, max(ks))
+    # Each tuple is in one whole cell, at one of the levels.
+    whole = reduce(DataFrame.unionByName, [c.where("whole").select("cell") for c in levels])
+    placed = train.withColumn("cell", F.explode(F.array(*[F.substring("path", 1, n) for n in range(len(levels))]))).join(whole, "cell")
+    cand = near.join(placed, "cell").select(*q_cols, F.struct(_distance(features).alias("dist"), "pos", "neg").alias("cand"))
     per_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"v_{k}.pos").alias("pos"),
                                          F.col(f"v_{k}.neg").alias("neg")) for k in ks]))
-    return result.select(*q_cols, per_k.alias("v")).select(*q_cols, "v.k", "v.pos", "v.neg")
+    return _vote(cand, q_cols, ks).select(*q_cols, per_k.alias("v")).select(*q_cols, "v.k", "v.pos", "v.neg")
 
 
 def _query_tuples(df: DataFrame, features: list[str]) -> DataFrame:
@@ -204,12 +189,12 @@ def _train_tuples(df: DataFrame, features: list[str], label: str) -> DataFrame:
 
 
 def predict_all_k(train: DataFrame, queries: DataFrame, features: list[str], label: str = "label",
-                  ks=CANDIDATE_K, widths=GRID_WIDTHS) -> DataFrame:
+                  ks=CANDIDATE_K, cell_tuples: int = CELL_TUPLES) -> DataFrame:
     """Queries with s_<f> columns and a (k, predicted) row per candidate k."""
     numbers = fit_level_numbers(train, features, label)
     t = _train_tuples(numbers.apply(train), features, label).cache()
     q = numbers.apply(queries)
-    votes = neighbour_votes(_query_tuples(q, features), t, features, ks, widths)
+    votes = neighbour_votes(_query_tuples(q, features), t, features, ks, cell_tuples)
     keys = [F.col(f"s_{f}") == F.col(f"q_{f}") for f in features]
     joined = q.join(votes, keys).drop(*[f"q_{f}" for f in features])
     return joined.withColumn("predicted", (F.col("pos") > F.col("neg")).cast("int"))

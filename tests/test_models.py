@@ -107,8 +107,8 @@ def test_kernel_learns_xor_that_linear_cannot(spark):
     assert acc(linear) <= 0.75
 
 
-@pytest.mark.parametrize("widths", [None, ()], ids=["grid_rounds", "closing_round_only"])
-def test_knn_matches_brute_force(spark, widths):
+@pytest.mark.parametrize("cell_tuples", [256, 5])
+def test_knn_matches_brute_force(spark, cell_tuples):
     rng = random.Random(5)
     features = ["f1", "f2", "f3"]
     train_rows = [(i, f"a{rng.randrange(6)}", f"b{rng.randrange(4)}", f"c{rng.randrange(7)}", int(rng.random() < 0.4))
@@ -117,8 +117,7 @@ def test_knn_matches_brute_force(spark, widths):
                   for i in range(60)]
     schema = "action_id long, f1 string, f2 string, f3 string, label int"
     train, queries = spark.createDataFrame(train_rows, schema), spark.createDataFrame(query_rows, schema)
-    options = {} if widths is None else {"widths": widths}
-    got = {(r.action_id, r.k): r.predicted for r in predict_all_k(train, queries, features, **options).collect()}
+    got = {(r.action_id, r.k): r.predicted for r in predict_all_k(train, queries, features, cell_tuples=cell_tuples).collect()}
 
     numbers = fit_level_numbers(train, features)
     tables = {f: {r["_level"]: r[f"s_{f}"] for r in numbers.tables[f].collect()} for f in features}
@@ -134,6 +133,27 @@ def test_knn_matches_brute_force(spark, widths):
             assert got[(q[0], k)] == want, (q, k)
 
 
+def test_knn_cells_stay_small_where_tuples_crowd(spark):
+    from spendlens.ml.knn import _cell_path, build_cells, neighbour_votes
+    rng = random.Random(9)
+    points = {(round(0.5 + rng.gauss(0, 1e-4), 12), round(rng.choice([0.25, 1.0]), 12)) for _ in range(4_000)} | {(0.0, 0.0), (1.0, 1.0)}
+    rows = [(*p, rng.randint(0, 2), 1) for p in sorted(points)]
+    train = spark.createDataFrame(rows, "t_a double, t_b double, pos long, neg long")
+    levels = build_cells(train.withColumn("path", _cell_path(["t_a", "t_b"])), ["a", "b"], cell_tuples=100)
+    whole = [r.cell for cells in levels for r in cells.where("whole").collect()]
+    paths = [r[0] for r in train.select(_cell_path(["t_a", "t_b"])).collect()]
+    held = [sum(p.startswith(c) for p in paths) for c in whole]
+    assert max(held) <= 100 and sum(held) == len(rows)
+    asked = [(0.5, 0.25), (0.5001, 0.9), (0.0, 0.1), (1.0, 0.0)]
+    found = neighbour_votes(spark.createDataFrame(asked, "q_a double, q_b double"), train, ["a", "b"], (1, 9), cell_tuples=100).collect()
+    for r in found:
+        near = sorted((abs(a - r.q_a) + abs(b - r.q_b), pos, neg) for a, b, pos, neg in rows)
+        reach = next(d for i, (d, *_) in enumerate(near) if sum(p + n for _, p, n in near[:i + 1]) >= r.k)
+        inside = [x for x in near if x[0] <= reach]
+        assert (r.pos, r.neg) == (sum(x[1] for x in inside), sum(x[2] for x in inside))
+    assert len(found) == 2 * len(asked)
+
+
 @pytest.mark.slow
 def test_selection_confirms_signal_and_rejects_constant(spark):
     df = planted(spark, 800)
