@@ -7,9 +7,10 @@ shadow. After each run a Bonferroni-corrected two-sided binomial test on the hit
 or rejects a feature; rejected features leave the forest. What is left after the last run
 is tentative.
 
-Shuffling is distributed: rows are hash-partitioned by (row id, run) and the shadow
-columns are permuted inside each partition. Levels beyond the most frequent `max_levels`
-of a feature are pooled, which bounds the forest's bins however many vendors appear."""
+Shuffling is distributed: rows are hash-partitioned by (row id, run) and the shadow columns are
+permuted inside each partition. The forest sees each level as a number, the smoothed positive rate
+of that level among rows of other folds, so any number of levels takes part and a row's own label
+doesn't. Shadows get their numbers in the same way, after they were shuffled."""
 
 from __future__ import annotations
 
@@ -21,14 +22,14 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OTHER_LEVEL = "\u0000other"
 SHADOW_PREFIX = "shadow_"
 ROWS_PER_RUN_PARTITION = 250_000
+FOLDS = 5
 
 
 @dataclass
@@ -56,17 +57,16 @@ def binomial_lower(hits: int, runs: int) -> float:
     return sum(math.comb(runs, i) for i in range(0, hits + 1)) / 2 ** runs
 
 
-def pool_levels(df: DataFrame, features: list[str], max_levels: int) -> DataFrame:
-    """Keep each feature's `max_levels - 1` most frequent levels; pool the rest."""
-    out = df
-    for f in features:
-        counts = df.groupBy(f).agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.orderBy(F.desc("_n"), F.asc(f)).limit(max_levels - 1)
-        kept = top.select(f, F.lit(True).alias(f"_{f}_kept"))
-        out = (out.join(kept, f, "left")
-               .withColumn(f, F.when(F.col(f"_{f}_kept"), F.col(f)).otherwise(F.lit(OTHER_LEVEL)))
-               .drop(f"_{f}_kept"))
-    return out
+def number_levels(rows: DataFrame, column: str, prior: float, smoothing: float = 2.0) -> DataFrame:
+    """The rows with `column` as a number: the positive rate of its level among the rows of the other
+    folds, drawn towards the prior. A level that no other fold has gets the prior."""
+    counts = rows.groupBy(column, "fold").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+    # One entry for each fold at most.
+    whole = counts.groupBy(column).agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"),
+                                       F.collect_list(F.struct("fold", "pos", "n")).alias("folds"))
+    rate = (F.col("all_pos") - F.col("pos") + smoothing * prior) / (F.col("all_n") - F.col("n") + smoothing)
+    numbers = whole.select(column, "all_pos", "all_n", F.inline("folds")).select(column, "fold", rate.alias("number"))
+    return rows.join(numbers, [column, "fold"]).withColumn(column, F.col("number")).drop("number").select(*rows.columns)
 
 
 def _shuffler(columns: list[str], seed: int):
@@ -76,7 +76,7 @@ def _shuffler(columns: list[str], seed: int):
         for pdf in batches:
             out = pdf.copy()
             for c in columns:
-                out[SHADOW_PREFIX + c] = rng.permutation(pdf[c].to_numpy())
+                out[SHADOW_PREFIX + c] = rng.permutation(pdf[f"level_{c}"].to_numpy())
             yield out
     return shuffle
 
@@ -87,12 +87,8 @@ def _with_shadows(indexed: DataFrame, features: list[str], run: int, seed: int,
     spread = (indexed.repartition(partitions, F.xxhash64("_row", F.lit(run), F.lit(seed)))
               .sortWithinPartitions(F.xxhash64("_row", F.lit(run), F.lit(seed), F.lit("order")), "_row"))
     schema = T.StructType(list(indexed.schema.fields) +
-                          [T.StructField(SHADOW_PREFIX + f, T.DoubleType()) for f in features])
-    shuffled = spread.mapInPandas(_shuffler(features, seed * 1_000 + run), schema)
-    # Shadows keep their feature's categorical metadata so the forest treats them alike.
-    return shuffled.select(
-        *[F.col(c) for c in indexed.columns],
-        *[F.col(SHADOW_PREFIX + f).alias(SHADOW_PREFIX + f, metadata=indexed.schema[f].metadata) for f in features])
+                          [T.StructField(SHADOW_PREFIX + f, T.LongType()) for f in features])
+    return spread.mapInPandas(_shuffler(features, seed * 1_000 + run), schema)
 
 
 def importance_summary(history: DataFrame) -> DataFrame:
@@ -114,7 +110,7 @@ def importance_ranking(history: DataFrame) -> DataFrame:
 
 def shadow_feature_selection(rows: DataFrame, features: list[str], label: str = "label",
                              max_runs: int = 100, alpha: float = 0.01, num_trees: int = 50,
-                             max_depth: int = 8, max_levels: int = 1024, seed: int = 7,
+                             max_depth: int = 8, seed: int = 7,
                              parallel_runs: int = 4, partitions: int | None = None) -> SelectionResult:
     """Confirm, reject or leave tentative each feature; returns per-feature decisions with
     the median, minimum and maximum of its finite importances, and the per-run history
@@ -126,32 +122,34 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
     later batches run `parallel_runs` concurrent forests. Decisions made within a batch
     apply from the next batch on."""
     spark: SparkSession = rows.sparkSession
-    base = pool_levels(rows.select(*features, label), features, max_levels)
-    indexer = StringIndexer(inputCols=features, outputCols=[f"{f}__i" for f in features],
-                            stringOrderType="frequencyDesc", handleInvalid="keep")
-    indexed = indexer.fit(base).transform(base)
-    indexed = indexed.select(*[F.col(f"{f}__i").alias(f, metadata=indexed.schema[f"{f}__i"].metadata)
-                               for f in features],
-                             F.col(label).cast("double").alias("label"),
-                             F.monotonically_increasing_id().alias("_row"))
-    indexed = indexed.checkpoint(eager=True)
+    # Levels as hashes; a null is a level of its own.
+    levels = [F.xxhash64(F.col(f).isNull(), f).alias(f) for f in features]
+    indexed = rows.select(*levels, F.col(label).cast("double").alias("label"), F.monotonically_increasing_id().alias("_row"))
+    indexed = indexed.withColumn("fold", F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(FOLDS))).checkpoint(eager=True)
+    prior = indexed.agg(F.avg("label")).first()[0] or 0.0
+    numbered = indexed.withColumns({f"level_{f}": F.col(f) for f in features})
+    for f in features:
+        numbered = number_levels(numbered, f, prior)
+    numbered = numbered.checkpoint(eager=True)
     # Several forests share the cores, so each run's rows use few partitions.
     partitions = partitions or max(1, -(-indexed.count() // ROWS_PER_RUN_PARTITION))
-    level_counts = indexed.agg(*[F.max(f).alias(f) for f in features]).first()
-    max_bins = int(max(32, max(v or 0 for v in level_counts) + 2))
-
     state = _State(features, {f: 0 for f in features}, {f: 0 for f in features}, {f: "Tentative" for f in features})
     threshold = alpha / len(features)
     first_batch = next(n for n in range(1, max_runs + 1) if 2 * 0.5 ** n < threshold) if max_runs else 0
 
     def one_run(run: int, active: list[str]) -> dict[str, float]:
-        data = _with_shadows(indexed, active, run, seed, partitions).cache()
+        shuffled = _with_shadows(numbered, active, run, seed, partitions).cache()
+        data = shuffled
+        for f in active:
+            data = number_levels(data, SHADOW_PREFIX + f, prior)
+        data = data.coalesce(partitions).cache()
         inputs = active + [SHADOW_PREFIX + f for f in active]
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
         forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
-                                        maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="sqrt",
+                                        maxDepth=max_depth, featureSubsetStrategy="sqrt",
                                         seed=seed + run).fit(assembled)
         data.unpersist()
+        shuffled.unpersist()
         imp = forest.featureImportances.toArray()
         return dict(zip(inputs, (float(v) for v in imp)))
 

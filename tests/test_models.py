@@ -170,6 +170,20 @@ def test_selection_confirms_signal_and_rejects_constant(spark):
     assert not math.isnan(result.decisions.where(F.col("feature") == "vendor").first().median_importance)
 
 
+@pytest.mark.slow
+def test_selection_finds_a_signal_that_only_rare_levels_hold(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(24_000):
+        rare = i % 2
+        vendor = rng.randrange(1_000, 5_000) if rare else rng.randrange(1_000)
+        label = vendor % 2 if rare else rng.randrange(2)
+        rows.append((f"V{vendor}", f"AG{rng.randrange(2_000)}", label))
+    df = spark.createDataFrame(rows, "vendor string, agency string, label int")
+    decisions = {r.feature: r.decision for r in shadow_feature_selection(df, ["vendor", "agency"], max_runs=12, num_trees=15, max_depth=5).decisions.collect()}
+    assert decisions["vendor"] == "Confirmed" and decisions["agency"] != "Confirmed"
+
+
 def test_stacked_fold_models_equal_separate_fits(spark):
     """Each block of the stacked fit solves its fold's own SVM: same signs, nearly the same
     margins and the same weighted hinge loss as a separate fit (both solvers stop near the
