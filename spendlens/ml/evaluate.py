@@ -24,12 +24,9 @@ def confusion_counts(df: DataFrame, predicted: str = "predicted", label: str = "
 def classification_summary(df: DataFrame, predicted: str = "predicted", label: str = "label") -> DataFrame:
     """One row: tp, fp, tn, fn, accuracy, precision_ratio, recall, f1 (null on a zero
     denominator)."""
-    p, y = F.col(predicted), F.col(label)
-    counts = df.agg(
-        F.sum(((p == 1) & (y == 1)).cast("long")).alias("tp"),
-        F.sum(((p == 1) & (y == 0)).cast("long")).alias("fp"),
-        F.sum(((p == 0) & (y == 0)).cast("long")).alias("tn"),
-        F.sum(((p == 0) & (y == 1)).cast("long")).alias("fn"))
+    count = lambda p, y: F.sum(F.when((F.col("prediction") == p) & (F.col("label") == y), F.col("count")))
+    counts = confusion_counts(df, predicted, label).agg(
+        count(1, 1).alias("tp"), count(1, 0).alias("fp"), count(0, 0).alias("tn"), count(0, 1).alias("fn"))
     counts = counts.select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ["tp", "fp", "tn", "fn"]])
     tp, fp, tn, fn = (F.col(c) for c in ["tp", "fp", "tn", "fn"])
     precision = _ratio(tp, tp + fp)

@@ -386,10 +386,18 @@ def fas_addressable_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preparation and profiling
 
-def training_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the training or test period tagged with their period; other rows left out."""
+def period_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The training and the test transactions as two tables, each with its `period`. Other rows are in
+    neither. The archive is read once, into one folder for each period."""
     tagged = periods.tag_periods(read_award_actions(spark, source_dir))
-    return tagged.select("action_id", "last_modified", "date_signed", "period")
+    table = write_table(tagged, f"{_out(spark, output_dir, 'periods')}/actions", partition_by=["period"])
+    return table.where(F.col("period") == "training"), table.where(F.col("period") == "test")
+
+
+def training_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which transactions the training and the test table hold."""
+    training, test = period_tables(spark, source_dir)
+    return training.unionByName(test).select("action_id", "last_modified", "date_signed", "period")
 
 
 def recode_vendor_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@ dates stored as text in several spellings."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.dates import fiscal_year, parse_iso_date
@@ -56,16 +59,19 @@ def legacy_date_extent(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.date_extent(with_signed_date(read_legacy(spark, source_dir)), "signed_date")
 
 
-def legacy_fiscal_year_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First and last signing date and row count of each fiscal year 2012-2017 with rows."""
-    dated = with_signed_date(read_legacy(spark, source_dir))
-    return profile.fiscal_year_extents(dated, "signed_date", PROFILE_YEARS)
+def legacy_fiscal_year_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> dict[int, DataFrame]:
+    """One table per fiscal year 2012-2017, by parsed signing date. The rows are read once, into one
+    folder for each year."""
+    dated = with_signed_date(read_legacy(spark, source_dir)).withColumn("fiscal_year", fiscal_year("signed_date"))
+    out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "legacy_years")
+    table = write_table(dated.where(F.col("fiscal_year").isin(list(PROFILE_YEARS))), f"{out}/legacy_actions", partition_by=["fiscal_year"])
+    return {y: table.where(F.col("fiscal_year") == y) for y in PROFILE_YEARS}
 
 
-def legacy_fiscal_year_slices(spark: SparkSession, source_dir: str) -> dict[int, DataFrame]:
-    """One row set per fiscal year 2012-2017, by parsed signing date."""
-    dated = with_signed_date(read_legacy(spark, source_dir))
-    return {y: dated.where(in_period("signed_date", Period.fiscal(y))) for y in PROFILE_YEARS}
+def legacy_fiscal_year_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last signing date and row count of each fiscal year's table that has rows."""
+    years = reduce(DataFrame.unionByName, legacy_fiscal_year_tables(spark, source_dir).values())
+    return profile.fiscal_year_extents(years.drop("fiscal_year"), "signed_date", PROFILE_YEARS)
 
 
 def load_legacy_csv(spark: SparkSession, paths: str | list[str],

@@ -26,7 +26,6 @@ from spendlens.ml.svm import (
     holdout_flag, load_calibrated_svm, stack_by_model,
 )
 from spendlens.operators.folds import assign_folds
-from spendlens.operators.periods import Period, date_range
 from spendlens.plans.ingest import read_delivery
 from spendlens.session import fresh_dir
 from spendlens.sources.archive import read_award_actions
@@ -56,17 +55,19 @@ def vaccine_year_ahead_frames(spark: SparkSession, source_dir: str) -> DataFrame
             .unionByName(score.select(F.lit("scoring").alias("frame"), *score.columns)))
 
 
-def vaccine_cohort_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and positives of the labelled cohort per fiscal year 2013-2017."""
+def cohort_fiscal_year_frames(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> dict[int, DataFrame]:
+    """One table of the labelled cohort per fiscal year 2013-2017. The archive is read once, into one
+    folder for each year."""
     rows = labeled_cohort(spark, source_dir).withColumn("fiscal_year", fiscal_year("date_signed"))
-    return (rows.where(F.col("fiscal_year").isin(list(COHORT_YEARS))).groupBy("fiscal_year")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("vaccine").cast("long").alias("positives")))
+    table = write_table(rows.where(F.col("fiscal_year").isin(list(COHORT_YEARS))),
+                        output_dir or fresh_dir(spark, "vaccine_cohort_years"), partition_by=["fiscal_year"])
+    return {y: table.where(F.col("fiscal_year") == y) for y in COHORT_YEARS}
 
 
-def cohort_fiscal_year_frames(spark: SparkSession, source_dir: str) -> dict[int, DataFrame]:
-    """One frame of the labelled cohort per fiscal year 2013-2017."""
-    rows = labeled_cohort(spark, source_dir)
-    return {y: date_range(rows, Period.fiscal(y)) for y in COHORT_YEARS}
+def vaccine_cohort_by_fiscal_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and positives of the labelled cohort's table for each fiscal year 2013-2017."""
+    years = reduce(DataFrame.unionByName, cohort_fiscal_year_frames(spark, source_dir).values())
+    return years.groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("row_count"), F.sum("vaccine").cast("long").alias("positives"))
 
 
 def categorical_levels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,8 +77,9 @@ def categorical_levels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def folded_cohort(spark: SparkSession, source_dir: str, k: int = FOLDS) -> DataFrame:
-    """The labelled cohort with contiguous positional folds by (date, id, version)."""
-    return assign_folds(labeled_cohort(spark, source_dir), FOLD_ORDER, k)
+    """The labelled cohort with contiguous positional folds by (date, id, version), without the
+    requirement text, which no model reads."""
+    return assign_folds(labeled_cohort(spark, source_dir).drop("description_of_requirement"), FOLD_ORDER, k)
 
 
 def vaccine_assign_folds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def test_metrics_on_fixed_scores(spark):
     assert abs(r.auc - 0.75) < 1e-12
 
 
+def test_confusion_counts_and_summary(spark):
+    from spendlens.ml.evaluate import classification_summary, confusion_counts
+    pairs = [(1, 1)] * 4 + [(1, 0)] * 3 + [(0, 0)] * 2 + [(0, 1)] + [(None, 1)]
+    df = spark.createDataFrame(pairs, "predicted int, label int")
+    assert {tuple(r) for r in confusion_counts(df).collect()} == {(1, 1, 4), (1, 0, 3), (0, 0, 2), (0, 1, 1), (None, 1, 1)}
+    r = classification_summary(df).first()
+    assert (r.tp, r.fp, r.tn, r.fn, r.accuracy, r.precision_ratio, r.recall) == (4, 3, 2, 1, 0.6, 4 / 7, 0.8)
+    assert classification_summary(df.limit(0)).first().tp == 0
+
+
 def test_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(1, 0.5), (0, 0.5), (1, 0.7), (0, 0.2)], "label int, probability double") \
               .withColumn("predicted", F.lit(0))
