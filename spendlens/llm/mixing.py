@@ -79,13 +79,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     docs = docs.drop("copy")
     rates = repetition_rates(docs, weights, total_chars)
     few = rates.count() <= BROADCAST_SOURCES
-    rates = rates.select(F.col("source").alias("_source"), *poisson_table(F.col("rate")))
-    counted = (docs.join(F.broadcast(rates) if few else rates, docs["source"].eqNullSafe(F.col("_source")))
-               .withColumn("_copies", poisson_count(F.col("parts"), F.col("cumulative"), F.lit(seed), F.col("doc_id")))
-               .where("_copies > 0"))
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    return (copies.withColumn("_order", mixed_order(seed)).repartition("_order").sortWithinPartitions("_order")
-            .select(*docs.columns, "copy"))
+    rates = rates.select(F.col("source").alias("rated_source"), *poisson_table(F.col("rate")))
+    # The documents travel whole, so that none of their columns meets one of these.
+    rows = docs.select("source", "doc_id", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    counted = rows.join(F.broadcast(rates) if few else rates, F.col("source").eqNullSafe(F.col("rated_source")))
+    copies = counted.withColumn("copies", poisson_count(F.col("parts"), F.col("cumulative"), F.lit(seed), F.col("doc_id")))
+    copies = copies.where("copies > 0").select("row", "doc_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    return (copies.withColumn("place", mixed_order(seed)).repartition("place").sortWithinPartitions("place").select("row.*", "copy"))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -182,6 +182,16 @@ def test_mixing_reaches_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["parts", "cumulative", "_source", "_order", "_copies", "copies", "place", "row", "rate", "rated_source"]
+    rows = [(i, "word", f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mix_sources(docs.withColumn("copy", mixing.F.lit("replaced")))
+    assert mixed.columns == [*docs.columns, "copy"]
+    found = {tuple(r)[:-1] for r in mixed.collect()}
+    assert found <= set(rows) and len(found) > 15
+
+
 def test_poisson_counts_have_their_mean_and_variance(spark):
     for rate in (0.3, 3.0, 40.0):
         table = spark.range(20_000).select("id", *mixing.poisson_table(mixing.F.lit(rate)))
