@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spendlens.functions.keys import SIGNATURE
 from spendlens.operators.folds import with_row_positions
 from spendlens.operators.signatures import complete_signatures
+from spendlens.session import fresh_dir
+from spendlens.sources.tables import write_table
 
 BLOCK = 64
 
@@ -20,6 +22,7 @@ def signature_overlap(matrix: DataFrame, block: int = BLOCK) -> DataFrame:
     short list of the contracts that served it, so one that all contracts serve is many lists. Lists of
     equal contents are counted together before pairs of contracts are made of them."""
     served = complete_signatures(matrix).where(F.col("contract_name").isNotNull()).select("contract_name", *SIGNATURE).distinct()
+    served = write_table(served, fresh_dir(matrix.sparkSession, "served-signatures"))
     contracts = with_row_positions(served.select("contract_name").distinct(), ["contract_name"], "number")
     lists = (served.join(contracts, "contract_name").groupBy(*SIGNATURE, F.floor(F.col("number") / block).alias("block"))
              .agg(F.sort_array(F.collect_list("number")).alias("members")))
