@@ -6,7 +6,8 @@ equal places and one position stands for a run of overlapping strings. Positions
 hash on growing strings: SEED bytes, then about two thirds of LENGTH, then LENGTH. After each
 round those with a unique rank drop out, as a string can't repeat if a part of it doesn't; runs
 that repeat as a whole are settled at once. What is left to sort shrinks with each round, and the
-texts are read again rather than shuffled."""
+texts are read again rather than shuffled. The last round moves the bytes of what is left, which
+take less room than a row for each string."""
 
 from __future__ import annotations
 
@@ -14,8 +15,9 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.filter_cascade import BITS_PER_KEY, MAX_FILTER_BITS, Level, build_level
@@ -26,7 +28,11 @@ LENGTH = 100
 SEED = 32
 # Text searched at once: the working arrays of so much stay in the processor's cache.
 SCAN_BYTES = 128 << 10
+# Parts of runs around the same bytes that one task compares; more of them are spread over all tasks.
+CROWD = 100_000
 _PART = "seed long, whole long, doc_id long, start long, strings long"
+_REMOVED = "array<struct<start:long,stop:long>>"
+_PIECES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _PLACE_BITS = 28  # places in a slice of texts; the rest of a sampling key is hash
 
 
@@ -34,6 +40,7 @@ class Runs(NamedTuple):
     """Runs of strings with one representative, of all texts in a slice. Places count from the
     slice's first byte."""
 
+    data: np.ndarray
     sums: np.ndarray
     row: np.ndarray
     origin: np.ndarray  # where the run's text begins
@@ -63,7 +70,7 @@ def find_runs(texts: pa.Array, length: int, seed: int) -> Runs:
     ends = np.append(begins[1:], len(place))[:len(begins)] - 1
     first, last, place = starts[begins], starts[ends], place[begins]
     row = np.searchsorted(offsets, first, side="right") - 1
-    return Runs(sums, row, offsets[row], first, last, place, hashes[place])
+    return Runs(data, sums, row, offsets[row], first, last, place, hashes[place])
 
 
 def _scan(docs: DataFrame, emit: Callable[[Runs, np.ndarray], dict[str, np.ndarray]], columns: str,
@@ -73,8 +80,8 @@ def _scan(docs: DataFrame, emit: Callable[[Runs, np.ndarray], dict[str, np.ndarr
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SCAN_BYTES):
             runs = find_runs(batch.column("text"), length, seed)
-            made = emit(runs, batch.column("doc_id").to_numpy()[runs.row])
-            yield pa.RecordBatch.from_pydict({k: v.view(np.int64) if v.dtype == np.uint64 else v for k, v in made.items()})
+            made = {k: pa.array(v) for k, v in emit(runs, batch.column("doc_id").to_numpy()[runs.row]).items()}
+            yield pa.RecordBatch.from_pydict({k: v.view(pa.int64()) if v.type == pa.uint64() else v for k, v in made.items()})
 
     return docs.mapInArrow(scan, columns)
 
@@ -124,13 +131,40 @@ def _after_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
         F.struct("doc_id", "start") != F.struct("at.doc_id", "at.start"))
 
 
+def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of several pieces of the data, which may overlap."""
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
+
+
+def _repeated_singly(parts: DataFrame, length: int) -> DataFrame:
+    """The strings in the parts' bytes that also start earlier. Equal strings have an equal seed, so
+    the parts meet by their seed and are taken apart only there. Where very many share a seed, their
+    strings are spread over all tasks instead, to the same result."""
+
+    def strings(parts: DataFrame) -> DataFrame:
+        each = parts.select("*", F.explode(F.sequence(F.lit(0), F.octet_length("part") - length)).alias("i"))
+        return each.select("seed", F.xxhash64(F.substring("part", F.col("i") + 1, F.lit(length))).alias("whole"),
+                           "doc_id", (F.col("start") + F.col("i")).alias("start"))
+
+    crowded = parts.groupBy("seed").count().where(F.col("count") > CROWD).select("seed")
+    together = strings(parts.join(crowded, "seed", "left_anti").repartition("seed"))
+    turn = F.rank().over(Window.partitionBy("seed", "whole").orderBy("doc_id", "start"))
+    spread = strings(parts.join(crowded, "seed", "left_semi"))
+    firsts = spread.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("n")).where("n > 1")
+    return together.withColumn("turn", turn).where("turn > 1").drop("turn").unionByName(
+        _after_first(spread, firsts).select("seed", "whole", "doc_id", "start"))
+
+
 def _settle(runs: DataFrame, length: int) -> tuple[DataFrame, Level | None]:
     """What to remove of runs that repeat as a whole, which is all but the first; and the places of
     the first ones that may still share some of their strings, as their seed begins other runs too."""
-    firsts = stored(runs.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at")), "first-runs")
+    firsts = stored(runs.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("n")), "first-runs")
     contested = firsts.groupBy("seed").count().where("count > 1").select("seed")
     places = stored(firsts.join(contested, "seed").select("at.*"), "open-runs")
-    later = _after_first(runs, firsts).select("doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
+    later = _after_first(runs, firsts.where("n > 1")).select("doc_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
     return later, _filter_of(_place_hash_column(places))
 
 
@@ -177,21 +211,45 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, seed: int = SEED) ->
     # Round 2: strings of seed + before, or seed + after, bytes.
     half_settled, open_halves = _settle(stored(_scan(docs, half_runs, _PART, length, seed), "half-runs"), length)
 
-    def strings(runs: Runs, ids: np.ndarray) -> dict[str, np.ndarray]:
+    def open_parts(runs: Runs, ids: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         run, first, last, core = halves(runs, ids)
         keep = _passes(open_halves, _place_hash(ids[run], first - runs.origin[run]))
-        run, first, core, sizes = run[keep], first[keep], core[keep], (last - first + 1)[keep]
-        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return {"seed": np.repeat(core, sizes), "whole": substring_hashes(runs.sums, at, at + length),
-                "doc_id": np.repeat(ids[run], sizes), "start": at - np.repeat(runs.origin[run], sizes)}
+        run, first, last = run[keep], first[keep], last[keep]
+        return {"seed": core[keep], "doc_id": ids[run], "start": first - runs.origin[run],
+                "part": _pieces(runs.data, first, last - first + length)}
 
     # Round 3: strings of `length` bytes.
-    last = stored(_scan(docs, strings, "seed long, whole long, doc_id long, start long", length, seed), "strings")
-    firsts = last.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("n")).where("n > 1")
-    return settled.unionByName(half_settled).unionByName(_after_first(last, firsts).select(
+    parts = stored(_scan(docs, open_parts, "seed long, doc_id long, start long, part binary", length, seed), "parts")
+    return settled.unionByName(half_settled).unionByName(_repeated_singly(parts, length).select(
         "doc_id", "start", (F.col("start") + length).alias("stop")))
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's pieces in order, with those that overlap or touch made one."""
+    for batch in batches:
+        merged = []
+        for starts, stops in zip(batch.column("starts"), batch.column("stops")):
+            starts, stops = starts.values.to_numpy(), stops.values.to_numpy()
+            order = np.argsort(starts)
+            starts, reach = starts[order], np.maximum.accumulate(stops[order])
+            gap = starts[1:] > reach[:-1]
+            merged.append([{"start": a, "stop": b} for a, b in
+                           zip(starts[np.append(True, gap)].tolist(), reach[np.append(gap, True)].tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(merged, _PIECES)], ["doc_id", "removed"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        data, offsets = text_bytes(batch.column("text"))
+        removed = [pieces or [] for pieces in batch.column("removed").to_pylist()]
+        kept = []
+        for begin, end, pieces in zip(offsets, offsets[1:], removed):
+            edges = [begin, *(begin + p[side] for p in pieces for side in ("start", "stop")), end]
+            kept.append(b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed, _PIECES),
+                                          pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, removed (an array of start and stop of the removed pieces, none touching the
     next) and kept, the bytes left of the text, which may end inside a character.
@@ -199,30 +257,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     See repeated_strings for nulls and repeated rows; other columns are ignored."""
     spans = repeated_strings(docs, length).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            sizes, removed, kept = np.diff(offsets), [], []
-            for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
-                text, starts = data[a:b], batch.column("starts")[row]
-                pieces = []
-                if starts.is_valid:
-                    starts, stops = starts.values.to_numpy(), batch.column("stops")[row].values.to_numpy()
-                    edges = np.zeros(len(text) + 1, np.int32)
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, stops, -1)
-                    gone = np.cumsum(edges[:-1]) > 0
-                    turns = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2)
-                    pieces, text = [{"start": x, "stop": y} for x, y in turns.tolist()], text[~gone]
-                removed.append(pieces)
-                kept.append(text.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
-
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
+    removed = stored(spans.mapInArrow(_merge, f"doc_id long, removed {_REMOVED}"), "removed")
+    level = _filter_of(removed.select(F.xxhash64("doc_id").alias("h1")))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(h1: pd.Series) -> pd.Series:
+        return pd.Series(_passes(level, h1.to_numpy()))
+
+    # Only texts that lose something have to meet their pieces.
+    docs = docs.select("doc_id", "text", may_repeat(F.xxhash64("doc_id")).alias("cut"))
+    text = F.coalesce("text", F.lit(""))
+    untouched = docs.where(~F.col("cut")).select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.array().cast(_REMOVED).alias("removed"),
+        text.cast("binary").alias("kept"))
+    return docs.where("cut").drop("cut").join(removed, "doc_id", "left").mapInArrow(
+        _cut, f"doc_id long, n_bytes long, removed {_REMOVED}, kept binary").unionByName(untouched)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

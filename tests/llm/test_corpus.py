@@ -48,7 +48,9 @@ def test_similar_groups_equal_brute_force(documents, width, percent):
     assert similar_documents.similar_groups(docs.limit(0)).count() == 0
 
 
-def test_removed_repeats_equal_brute_force(documents):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
+def test_removed_repeats_equal_brute_force(documents, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     docs, texts = documents
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
