@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.keys import SIGNATURE
+from spendlens.functions.keys import SIGNATURE, complete_signature
 from spendlens.operators.signatures import addressability_matrix, complete_signatures, signature_counts
 
 AMOUNT = "dollars_obligated"
@@ -143,3 +143,37 @@ def market_by_min_proportion(contracts: DataFrame, matrix: DataFrame, test: Data
     named = contracts.select("contract_name").distinct().join(cells, "contract_name", "left")
     results = named.groupBy("contract_name").agg(F.array(*[result(i, t) for i, t in enumerate(steps)]).alias("results"))
     return results.select("contract_name", F.inline("results"))
+
+
+def market_by_ignored_part(contracts: DataFrame, training: DataFrame, test: DataFrame, amount: str = AMOUNT) -> DataFrame:
+    """For each contract, the test rows and spend that it could address if one part of the signature
+    didn't count, for each part and for 'none'. The ignored part may be null; the others must be equal.
+
+    Signatures are summed or made distinct first and then repeated for each part with that part blank,
+    so that one join serves all of them."""
+    variants = F.array(*[F.struct(F.lit(ignored).alias("ignored_part"), *[
+        (F.lit("") if part == ignored else F.col(part)).alias(part) for part in SIGNATURE]) for ignored in ["none", *SIGNATURE]])
+    keys = ["ignored_part", *SIGNATURE]
+    names = contracts.select("contract_name").distinct()
+    served = (addressability_matrix(training, contracts=names).select("contract_name", F.inline(variants))
+              .where(complete_signature()).distinct())
+    cells = test.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).alias("spend"))
+    cells = (cells.select("rows", "spend", F.inline(variants)).where(complete_signature())
+             .groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("spend").alias("spend")))
+    market = served.join(cells, keys).groupBy("contract_name", "ignored_part").agg(
+        F.sum("rows").alias("rows"), F.sum("spend").alias("spend"))
+    every = names.select("contract_name", F.explode(F.array(*map(F.lit, ["none", *SIGNATURE]))).alias("ignored_part"))
+    return every.join(market, ["contract_name", "ignored_part"], "left").select(
+        "contract_name", "ignored_part", F.coalesce("rows", F.lit(0)).cast("long").alias("addressable_rows"),
+        F.coalesce("spend", F.lit(0)).cast(MONEY).alias("addressable_market"))
+
+
+def recommended_contracts(contracts: DataFrame, training: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchases with the contract that most training rows with the same signature were placed on,
+    and the number of those rows; null and 0 if there is none. Ties go to the name that sorts first."""
+    counts = (training.where(complete_signature()).groupBy("contract_name", *SIGNATURE).agg(F.count(F.lit(1)).alias("rows"))
+              .join(contracts.select("contract_name").distinct(), "contract_name", "left_semi"))
+    best = counts.groupBy(*SIGNATURE).agg(F.min(F.struct((-F.col("rows")).alias("rank"), "contract_name")).alias("best"))
+    return purchases.join(best, SIGNATURE, "left").select(
+        *[purchases[c] for c in purchases.columns], F.col("best.contract_name").alias("recommended_contract"),
+        F.coalesce(-F.col("best.rank"), F.lit(0)).cast("long").alias("training_rows"))

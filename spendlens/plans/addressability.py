@@ -15,6 +15,7 @@ from spendlens.functions.keys import SIGNATURE, signature_key
 from spendlens.functions.money import format_currency
 from spendlens.operators import awards, periods, reports, signatures
 from spendlens.operators.backtest import recognised_business
+from spendlens.operators.completeness import recorded_after_year_end
 from spendlens.operators.overlap import signature_overlap
 from spendlens.operators.periods import ARCHIVE_WINDOW, TEST, TRAINING, Period
 from spendlens.operators.versions import latest_versions
@@ -137,6 +138,26 @@ def addressability_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return recognised_business(recode_flags(read_award_actions(spark, source_dir)), BACKTEST_YEARS, TRAINING_YEARS)
 
 
+def signature_part_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each part of the signature narrows every GSA contract's addressable market."""
+    training, test = recoded_periods(spark, source_dir)
+    return reports.market_by_ignored_part(reports.agency_contracts(training, "GSA"), training, test)
+
+
+def open_market_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each test-year purchase made without a contract, the GSA contract that most often served
+    the same kind of purchase in training."""
+    training, test = recoded_periods(spark, source_dir)
+    purchases = test.where(F.col("contract_name").isNull()).select("action_id", "last_modified", "dollars_obligated", *SIGNATURE)
+    return reports.recommended_contracts(reports.agency_contracts(training, "GSA"), training, purchases).drop(*SIGNATURE)
+
+
+def fiscal_year_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each fiscal year's recorded spend grew and was corrected in the twelve months after it
+    ended, to tell when a report on it can be trusted."""
+    return recorded_after_year_end(read_award_actions(spark, source_dir), range(2013, 2018))
+
+
 def contract_signature_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each pair of GSA contracts, how many complete signatures both served in training, to show
     which vehicles compete for the same market."""

@@ -325,3 +325,38 @@ SELECT id, (SELECT COUNT(*) FROM t WHERE reference_piid = id),
   (SELECT COUNT(*) FROM dependent WHERE idv_ref_idv_piid = id),
   CAST(COALESCE((SELECT SUM(dollars_obligated) FROM dependent WHERE idv_ref_idv_piid = id), 0) AS DECIMAL(28,2))
 FROM ids WHERE regexp_matches(id, '^GS..[FKQT]')"""
+
+
+SIGNATURE_PART_EFFECT_SQL = f"""
+WITH {RECODED},
+contracts AS ({GSA_CONTRACTS})
+""" + " UNION ALL ".join(f"""
+SELECT c.contract_name, '{ignored}', COUNT(x.action_id), CAST(COALESCE(SUM(x.dollars_obligated), 0) AS DECIMAL(28,2))
+FROM contracts c LEFT JOIN test x ON EXISTS (
+  SELECT 1 FROM training m WHERE m.contract_name = c.contract_name
+  AND {" AND ".join(f"m.{part} = x.{part}" for part in _SIG if part != ignored)})
+GROUP BY c.contract_name""" for ignored in ["none", *_SIG])
+
+OPEN_MARKET_RECOMMENDATIONS_SQL = f"""
+WITH {RECODED},
+counts AS (SELECT contract_name, {SIG_COLS}, COUNT(*) AS n FROM training
+           WHERE contract_name IN ({GSA_CONTRACTS}) GROUP BY ALL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {SIG_COLS} ORDER BY n DESC, contract_name) AS place FROM counts)
+SELECT x.action_id, x.last_modified, x.dollars_obligated, m.contract_name, COALESCE(m.n, 0)
+FROM test x LEFT JOIN ranked m ON m.place = 1 AND {_match('m', 'x')}
+WHERE x.contract_name IS NULL"""
+
+FISCAL_YEAR_COMPLETENESS_SQL = """
+WITH moments AS (
+  SELECT n, k, CAST(make_date(n, 10, 1) + to_months(CAST(k AS INTEGER)) AS TIMESTAMP) AS moment
+  FROM range(2013, 2018) y(n), range(13) m(k)),
+versions AS (SELECT DISTINCT action_id, last_modified, date_signed, dollars_obligated FROM award_actions),
+known AS (
+  SELECT n, k, action_id, MAX(last_modified) AS last_modified
+  FROM moments JOIN versions ON last_modified < moment GROUP BY ALL),
+counted AS (
+  SELECT n, k, dollars_obligated FROM known JOIN versions USING (action_id, last_modified)
+  WHERE year(date_signed + INTERVAL 3 MONTH) = n)
+SELECT n, k, (SELECT COUNT(*) FROM counted c WHERE c.n = m.n AND c.k = m.k),
+  CAST(COALESCE((SELECT SUM(dollars_obligated) FROM counted c WHERE c.n = m.n AND c.k = m.k), 0) AS DECIMAL(28,2))
+FROM moments m"""

@@ -45,6 +45,9 @@ CASES = [
     (addr.gsa_market_by_min_proportion, addr_sql.GSA_MARKET_BY_MIN_PROPORTION_SQL),
     (addr.addressability_backtest, addr_sql.ADDRESSABILITY_BACKTEST_SQL),
     (addr.schedule_award_spend, addr_sql.SCHEDULE_AWARD_SPEND_SQL),
+    (addr.signature_part_effect, addr_sql.SIGNATURE_PART_EFFECT_SQL),
+    (addr.open_market_recommendations, addr_sql.OPEN_MARKET_RECOMMENDATIONS_SQL),
+    (addr.fiscal_year_completeness, addr_sql.FISCAL_YEAR_COMPLETENESS_SQL),
     (legacy.legacy_date_range, legacy_sql.LEGACY_DATE_RANGE_SQL),
     (legacy.legacy_psc_subset, legacy_sql.LEGACY_PSC_SUBSET_SQL),
     (legacy.legacy_psc_codes, legacy_sql.LEGACY_PSC_CODES_SQL),
@@ -63,7 +66,7 @@ CASES = [
 ]
 
 # Jobs also checked on the small tables with nulls, repeated rows and repeated keys.
-ODD_CASES = CASES[:8] + CASES[33:44]
+ODD_CASES = CASES[:8] + CASES[33:47]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
