@@ -106,12 +106,12 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule that could cover a URL: each suffix of its host's labels with each path prefix
-    of a length that some rule has."""
+def candidate_keys(host: Column, path: Column, label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
+    """Every rule that could cover a URL: each suffix of its host with as many labels as some rule has,
+    with each path prefix of a length that some rule has. Long hosts have no more of them than others."""
     labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    counts = F.filter(F.array(*[F.lit(n) for n in label_counts]), lambda n: n <= F.size(labels))
+    hosts = F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
     lengths = F.filter(F.array(*[F.lit(n) for n in path_lengths]), lambda n: n <= F.length(path))
     return F.flatten(F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.concat(h, path.substr(F.lit(1), n)))))
 
@@ -128,7 +128,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     if not rules:
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    keys = candidate_keys(F.col("host"), F.col("path"), sorted({len(p) for _, p, _ in rules}))
+    label_counts = sorted({h.count(".") + 1 for h, _, _ in rules}, reverse=True)
+    keys = candidate_keys(F.col("host"), F.col("path"), label_counts, sorted({len(p) for _, p, _ in rules}))
     with_keys = urls.withColumn("keys", keys)
     universe = with_keys.select(F.explode("keys").alias("key")).select(*key_hashes(F.col("key"))).distinct()
     cascades = {}

@@ -108,6 +108,12 @@ def test_url_rules(spark):
         assert (row.host, row.path, row.rule, row.verdict) == (host.lower(), path, rule, verdict)
 
 
+def test_hosts_with_many_labels_have_few_candidate_rules(spark):
+    urls = spark.createDataFrame([("a." * 8_000 + "example.net", "/en/x"), ("net", "/")], "host string, path string")
+    keys = filter_cascade.candidate_keys(urls.host, urls.path, [2, 1], [1, 4])
+    assert [r[0] for r in urls.select(keys).collect()] == [["example.net/", "example.net/en/", "net/", "net/en/"], ["net/"]]
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     keys = spark.range(20_000)
     hashed = keys.select("id", *filter_cascade.key_hashes(keys["id"])).toPandas()
