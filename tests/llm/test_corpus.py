@@ -48,6 +48,38 @@ def test_similar_groups_equal_brute_force(documents, width, percent):
     assert similar_documents.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_linked_sets_share_a_key_whatever_they_leave_out():
+    draw = np.random.default_rng(1)
+    for _ in range(3_000):
+        percent, size = int(draw.choice([80, 85])), int(draw.integers(2, 300))
+        union = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        differ = size * (100 - percent) // 100
+        split = int(draw.integers(0, differ + 1))
+        found = [similar_documents.segment_keys(np.sort(s), percent, None)
+                 for s in (union[split:], np.concatenate([union[:split], union[differ:]]))]
+        (a, spare_a), (b, spare_b) = found
+        shared = np.intersect1d(a, b)
+        assert max((shared & np.uint64(1) == tile).sum() for tile in (0, 1)) > max(spare_a, spare_b)
+
+
+def test_a_common_footer_brings_no_unrelated_documents_together(spark, monkeypatch):
+    draw, compared, stored = random.Random(4), [], similar_documents.stored
+
+    def counted(rows, name):
+        rows = stored(rows, name)
+        if name == "open-tiles":
+            compared.extend(r["count"] ** 2 for r in rows.groupBy("key").count().collect())
+        return rows
+
+    monkeypatch.setattr(similar_documents, "stored", counted)
+    text = lambda words: " ".join(str(draw.randrange(10 ** 6)) for _ in range(words))
+    footer = text(40)
+    rows = [(i, f"{text(90)} {footer}", "s", 0) for i in range(1_000)]
+    groups = similar_documents.similar_groups(spark.createDataFrame(rows, DOCS))
+    assert groups.where("component_id != doc_id").count() == 0
+    assert sum(compared) < 20 * len(rows)
+
+
 @pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 1])
 def test_removed_repeats_equal_brute_force(documents, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
