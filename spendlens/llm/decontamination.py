@@ -22,7 +22,8 @@ from spendlens.llm.tables import read_table, text_slices
 
 # A leak differs from its item in at most this share of the item's words.
 MAX_EDITS = 0.2
-# Shorter items also occur in texts that never saw the benchmark.
+# Shorter items also occur in texts that never saw the benchmark. Pass 1 to search for all, such as
+# items in a script without spaces, which are a single word.
 MIN_WORDS = 8
 # An unchanged item is always found. With these numbers so are over 99 in 100 of those with a tenth
 # of the words changed.
@@ -104,10 +105,10 @@ def _again(pairs: np.ndarray) -> np.ndarray:
     return np.append(False, pairs[1:] == pairs[:-1])[:len(pairs)]
 
 
-def index_items(ids: pa.Array, texts: pa.Array, max_edits: float) -> Items:
+def index_items(ids: pa.Array, texts: pa.Array, max_edits: float, min_words: int) -> Items:
     hashes, offsets, _, _ = word_hashes(texts)
-    known = [(i, hashes[a:b]) for i, a, b in zip(ids.to_pylist(), offsets, offsets[1:]) if b - a >= MIN_WORDS]
-    words, bands, size = [w for _, w in known], [], MIN_WORDS
+    known = [(i, hashes[a:b]) for i, a, b in zip(ids.to_pylist(), offsets, offsets[1:]) if b - a >= max(min_words, 1)]
+    words, bands, size = [w for _, w in known], [], max(min_words, 1)
     while size <= max(map(len, words), default=0):
         following = max(size + 1, size * 6 // 5)
         members = np.array([k for k, w in enumerate(words) if size <= len(w) < following], np.int64)
@@ -121,7 +122,7 @@ def index_items(ids: pa.Array, texts: pa.Array, max_edits: float) -> Items:
                     tables.append((keys[order], members[order]))
             # An edit spoils two pairs at most. A pair equal to the one before isn't counted.
             spoiled = 2 * math.floor(max_edits * (following - 1)) + 1 + max(int(_again(_pairs(words[k][:size])).sum()) for k in members)
-            bands.append(Band(size, max(size - 1 - spoiled, 1), tables))
+            bands.append(Band(size, min(max(size - 1 - spoiled, 1), size - 1), tables))
         size = following
     pairs = np.unique(np.concatenate([_pairs(w) for w in words])) if words else np.zeros(0, np.uint64)
     return Items([i for i, _ in known], words, pairs, bands)
@@ -158,11 +159,11 @@ def _candidates(items: Items, words: np.ndarray, offsets: np.ndarray) -> np.ndar
     return found[0] if len(found) == 1 else np.unique(np.concatenate(found), axis=0)
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, item_id and edits (words to insert, delete or replace) for each item that a document
     holds.
 
-    Upper and lower case of A-Z are the same. Null and empty texts, and items under MIN_WORDS words,
+    Upper and lower case of A-Z are the same. Null and empty texts, and items under min_words words,
     match nothing. An item that a document holds twice gives one row; repeated rows of documents or
     items count once. Other columns are ignored."""
     spark = docs.sparkSession
@@ -173,13 +174,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MA
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         items = spark.sparkContext.broadcast(index_items(
-            rows["item_id"].combine_chunks(), pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string()), max_edits))
+            rows["item_id"].combine_chunks(), pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string()),
+            max_edits, min_words))
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             index: Items = items.value
             for batch in text_slices(batches, "text"):
                 words, offsets, _, _ = word_hashes(batch.column("text"))
-                if len(words) < 2:
+                if not len(words):
                     continue
                 best: dict[tuple[int, int], int] = {}
                 for start, item in _candidates(index, words, offsets).tolist():
@@ -202,9 +204,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MA
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents that hold no benchmark item. Rows without a doc_id stay."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    leaks = benchmark_leaks(docs, benchmark, min_words=min_words).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -97,6 +97,16 @@ def test_removed_repeats_equal_brute_force(documents, monkeypatch, crowd):
     assert all(r.n_bytes - len(r.kept) == sum(p.stop - p.start for p in r.removed) for r in found)
 
 
+def test_short_benchmark_items_are_found_on_demand(spark):
+    # Made-up items: one word without spaces, three words, and ten words.
+    items = spark.createDataFrame([(1, "哪个城市是首都"), (2, "name the river"), (3, " ".join(WORDS[:10])), (4, "")], "item_id long, text string")
+    texts = ["哪个城市是首都", "before 哪个城市是首都 after", "please name the river now", "name a river", " ".join(["x", *WORDS[:10]]), "", None, "river"]
+    docs = spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS)
+    found = lambda **options: {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items, **options).collect()}
+    assert found() == {(4, 3)}
+    assert found(min_words=1) == {(0, 1), (1, 1), (2, 2), (4, 3)}
+
+
 def test_edit_distance_to_any_stretch():
     draw = random.Random(3)
     for _ in range(300):
