@@ -1,7 +1,7 @@
 """Transaction versions: repeated exports, superseded versions and merging new records.
 
-Reductions per action_id are hash aggregations of `max(struct(last_modified, ...))`, which
-combine map-side before the shuffle. A single action_id holding many rows therefore never
+Reductions per action_id are aggregations of `max(struct(last_modified, ...))`, which sort each
+partition and combine its rows before the shuffle. A single action_id holding many rows therefore never
 gathers them into one task, as a window over the key would."""
 
 from __future__ import annotations
