@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.folds import with_row_positions
 
+# More than the coefficients that a model can hold, so no level is left out.
+MOST_LEVELS = 2 ** 31 - 1
+
 
 def level_vocabulary(df: DataFrame, features: list[str]) -> DataFrame:
     """(feature, level, level_index): each column's distinct non-null values with their
@@ -28,16 +31,22 @@ def level_vocabulary(df: DataFrame, features: list[str]) -> DataFrame:
             .select("feature", "level", (F.col("position") - F.col("_first")).cast("int").alias("level_index")))
 
 
-def indicator_pipeline(features: list[str], output: str = "features") -> Pipeline:
-    """Levels sorted by code point; a level unseen when fitting maps to the dropped last
-    slot, i.e. an all-zero indicator block, so it scores without error."""
-    indexed = [f"{f}__index" for f in features]
-    coded = [f"{f}__onehot" for f in features]
+def indicator_pipeline(features: list[str], output: str = "features", model: str | None = None,
+                       intercept: int = 0) -> Pipeline:
+    """One indicator for each level of each feature; a null and a level unseen when fitting have none, so
+    they score without error. With the column `model`, each of its values has indicators of its own,
+    and one for the value itself, which counts `intercept`.
+
+    Levels are counted as terms, since the vector column then carries its size only and not the name of
+    every level, which each later step would copy."""
+    scope = f"`{model}`, '|', " if model else ""
+    levels = ", ".join(f"concat({scope}'{i}=', `{f}`)" for i, f in enumerate(features))
+    terms = f"array_compact(array({levels}))"
+    if model:
+        terms = f"concat({terms}, array_repeat(string(`{model}`), {intercept}))"
     return Pipeline(stages=[
-        StringIndexer(inputCols=features, outputCols=indexed, stringOrderType="alphabetAsc",
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=True, handleInvalid="keep"),
-        VectorAssembler(inputCols=coded, outputCol=output),
+        SQLTransformer(statement=f"SELECT *, {terms} AS {output}__levels FROM __THIS__"),
+        CountVectorizer(inputCol=f"{output}__levels", outputCol=output, vocabSize=MOST_LEVELS),
     ])
 
 

@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.ml.encode import collapse, fit_indicators
+from spendlens.ml.encode import collapse, fit_indicators, indicator_pipeline
 
 # Distinct feature tuples per partition when fitting.
 ROWS_PER_PARTITION = 200_000
@@ -171,14 +170,6 @@ def stack_by_model(df: DataFrame, fold_col: str, folds: list[int]) -> DataFrame:
     return df.withColumn(MODEL, F.explode(models))
 
 
-def _keyed(df: DataFrame, features: list[str]) -> DataFrame:
-    """Model-specific copies of the features, so each model gets its own coefficients, and
-    the model id as text for its intercept indicator."""
-    keyed = {f"{f}__m": F.concat(F.col(MODEL).cast("string"), F.lit("|"), F.col(f)) for f in features}
-    keyed["_model_key"] = F.col(MODEL).cast("string")
-    return df.withColumns(keyed)
-
-
 @dataclass
 class StackedSvm:
     """Several linear SVMs held as disjoint coefficient blocks of one MLlib model. Rows are
@@ -189,28 +180,15 @@ class StackedSvm:
     model: LinearSVCModel
 
     def margins(self, df: DataFrame, name: str = "margin") -> DataFrame:
-        scored = self.model.transform(self.encoder.transform(_keyed(df, self.features)))
+        scored = self.model.transform(self.encoder.transform(df))
         return scored.select(*df.columns, vector_to_array("rawPrediction")[1].alias(name))
 
 
 def fit_stacked_encoder(stacked: DataFrame, features: list[str], models: list[int],
-                        intercept_scale: float = 10.0) -> PipelineModel:
-    """One-hot blocks of (model, level) per feature plus a per-model intercept indicator,
-    scaled up so that its L2 penalty is negligible, like the unpenalised intercept of a
-    single fit."""
-    keyed = [f"{f}__m" for f in features]
-    indexed = [f"{c}__index" for c in keyed] + ["_model__index"]
-    coded = [f"{c}__onehot" for c in keyed] + ["_model__onehot"]
-    prepared = _keyed(stacked, features)
-    indexer = StringIndexer(inputCols=keyed + ["_model_key"], outputCols=indexed, stringOrderType="alphabetAsc",
-                            handleInvalid="keep").fit(prepared)
-    onehot = OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=True,
-                           handleInvalid="keep").fit(indexer.transform(prepared))
-    width = onehot.categorySizes[-1]
-    scale = ElementwiseProduct(inputCol="_model__onehot", outputCol="_model__scaled",
-                               scalingVec=Vectors.dense([intercept_scale] * width))
-    assemble = VectorAssembler(inputCols=coded[:-1] + ["_model__scaled"], outputCol="features")
-    return PipelineModel(stages=[indexer, onehot, scale, assemble])
+                        intercept_scale: int = 10) -> PipelineModel:
+    """One indicator for each model and level, plus an intercept indicator for each model, scaled up
+    so that its L2 penalty is negligible, like the unpenalised intercept of a single fit."""
+    return indicator_pipeline(features, model=MODEL, intercept=intercept_scale).fit(stacked.where(F.col(MODEL).isin(models)))
 
 
 def fit_stacked_svm(stacked: DataFrame, features: list[str], encoder: PipelineModel, label: str = "label",
@@ -222,8 +200,11 @@ def fit_stacked_svm(stacked: DataFrame, features: list[str], encoder: PipelineMo
     blocks separate, so each block is the SVM that model alone would fit."""
     rows = stacked.select(*features, label, weight, MODEL)
     stats = rows.agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n")).first()
-    encoded = encoder.transform(_keyed(rows, features)).select("features", label, weight)
-    encoded = encoded.coalesce(max(1, -(-stats.n // ROWS_PER_PARTITION))).cache()
+    # Each partition holds few models, so its share of the gradient is zero but for their blocks, and
+    # packs well.
+    parts = max(1, -(-stats.n // ROWS_PER_PARTITION))
+    placed = rows.repartitionByRange(parts, MODEL, F.xxhash64(*features))
+    encoded = encoder.transform(placed).select("features", label, weight).cache()
     svc = LinearSVC(featuresCol="features", labelCol=label, weightCol=weight, regParam=1.0 / (cost * stats.w),
                     standardization=False, fitIntercept=False, maxIter=max_iter, tol=tol)
     model = svc.fit(encoded)

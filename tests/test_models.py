@@ -219,6 +219,20 @@ def test_stacked_fold_models_equal_separate_fits(spark):
         assert abs(loss_alone - loss_joint) <= 0.05 * loss_alone
 
 
+def test_indicator_columns_carry_no_level_names(spark):
+    """With them, the plan of every later step would grow with the levels."""
+    from spendlens.ml.encode import fit_indicators
+    from spendlens.ml.svm import MODEL, fit_stacked_encoder
+    df = spark.range(3_000).select(F.concat(F.lit("VENDOR "), "id").alias("vendor"), (F.col("id") % 3).cast("int").alias(MODEL))
+    df = df.union(spark.createDataFrame([(None, 0)], "vendor string, model int"))
+    for encoder, levels in ((fit_indicators(df, ["vendor"]), 3_000), (fit_stacked_encoder(df, ["vendor"], [0, 1, 2]), 3_003)):
+        encoded = encoder.transform(df)
+        assert len(encoded.schema.json()) < 2_000
+        vectors = {r.vendor: r.features for r in encoded.collect()}
+        assert {v.size for v in vectors.values()} == {levels}
+        assert len({tuple(v.indices) for v in vectors.values()}) == 3_001
+
+
 @pytest.mark.slow
 def test_year_ahead_models_beat_majority_share(spark, sf01):
     from spendlens.plans.vaccine import vaccine_model_comparison
