@@ -2,7 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Partition values for which a task keeps a file open at once. Beyond them it sorts its other rows.
+OPEN_FILES = 32
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Within it, partitioned writes of the session put rows into files as they come. Otherwise each task
+    first sorts all its rows by the partition columns, on disk if they are many."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -13,8 +35,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     can be a large share of all rows, and a task per partition value would hold all of it."""
     writer = df.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        with unsorted_partitions(df.sparkSession):
+            writer.partitionBy(*partition_by).parquet(path)
+    else:
+        writer.parquet(path)
     reader = df.sparkSession.read
     if partition_by:
         reader = reader.schema(df.schema).option("basePath", path)

@@ -13,6 +13,7 @@ from spendlens.plans import addressability as addr
 from tests.compare import duck_connection
 from tests.fixtures import action_row
 from spendlens.sources.archive import ACTION_SCHEMA
+from spendlens.sources.tables import write_table
 
 
 def test_fold_sizes_are_equal_width_bins(spark):
@@ -48,6 +49,17 @@ def test_older_record_never_replaces_newer(spark):
     assert got == {1: "new", 2: "kept", 3: "inserted"}
 
 
+def test_rows_are_not_sorted_into_partition_folders(spark, tmp_path):
+    rows = spark.range(100).select("id", (F.col("id") % 40).alias("part"))
+    for values in (3, 40):
+        own = rows.where(F.col("part") < values).coalesce(1)
+        table = write_table(own, f"{tmp_path}/{values}", partition_by=["part"])
+        written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+        assert "WriteFiles" in written and "Sort" not in written
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, own.collect()))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
+
+
 def test_column_pieces_rebuild_the_table(spark):
     df = spark.createDataFrame([(1, "a", None), (2, None, "y"), (3, "c", "z")], "k long, x string, y string")
     rebuilt = assemble_columns(column_pieces(df, "k"), "k").select(*df.columns)
