@@ -1,8 +1,10 @@
 """Transaction versions: repeated exports, superseded versions and merging new records.
 
-Reductions per action_id are aggregations of `max(struct(last_modified, ...))`, which sort each
-partition and combine its rows before the shuffle. A single action_id holding many rows therefore never
-gathers them into one task, as a window over the key would."""
+Reductions per action_id are aggregations of `max(struct(last_modified, ...))`, which sort whole rows.
+Few transactions have more than one version, so combining rows before the shuffle would save little and
+sort everything twice, on disk where an input split is large. Rows are therefore shuffled first and sorted
+once, in partitions of moderate size. Versions of one action_id pass through one task, which keeps only the
+newest and sorts on disk if they are very many."""
 
 from __future__ import annotations
 
@@ -17,7 +19,7 @@ def latest_versions(df: DataFrame, key: str = "action_id", order: str = "last_mo
     by the remaining columns, so the result does not depend on partitioning."""
     others = [c for c in df.columns if c not in (key, order)]
     best = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_best")
-    return (df.groupBy(key).agg(best)
+    return (df.repartition(key).groupBy(key).agg(best)
             .select(key, *[F.col(f"_best.{c}").alias(c) for c in [order, *others]])
             .select(*df.columns))
 

@@ -49,6 +49,13 @@ def test_older_record_never_replaces_newer(spark):
     assert got == {1: "new", 2: "kept", 3: "inserted"}
 
 
+def test_versions_are_shuffled_and_sorted_once(spark):
+    rows = spark.createDataFrame([(1, dt.datetime(2018, 5, 1), "a")], "action_id long, last_modified timestamp, v string")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    newest = plan(latest_versions(rows))
+    assert newest.count("Exchange hashpartitioning") == newest.count("Sort [") == 1
+
+
 def test_rows_are_not_sorted_into_partition_folders(spark, tmp_path):
     rows = spark.range(100).select("id", (F.col("id") % 40).alias("part"))
     for values in (3, 40):
