@@ -33,12 +33,12 @@ def upsert(current: DataFrame, incoming: DataFrame, key: str = "action_id", orde
     """Merge records into a table of current versions (one row per key) so each key holds its
     newest version; an older record never replaces a newer one. Columns match by name.
 
-    Only keys present in `incoming` are reduced again: the table is split by a semi- and an
-    anti-join on the incoming keys (a table the size of the delivery, which adaptive
-    execution can broadcast), so an untouched row is never shuffled."""
+    Each side meets the other once, by a full join on the key. A table that comes from
+    `latest_versions` is placed and sorted by the key already, so it isn't shuffled again."""
     columns = current.columns
-    records = incoming.select(*columns)
-    keys = records.select(key).distinct()
-    untouched = current.join(keys, key, "left_anti")
-    touched = current.join(keys, key, "left_semi")
-    return untouched.unionByName(latest_versions(touched.unionByName(records), key, order))
+    ranked = [order, *[c for c in columns if c not in (key, order)]]
+    held = current.select(key, F.struct(*ranked).alias("_held"))
+    arrived = latest_versions(incoming.select(*columns), key, order).select(key, F.struct(*ranked).alias("_arrived"))
+    # `greatest` passes over the side that lacks the key.
+    newest = held.join(arrived, key, "full").select(key, F.greatest("_held", "_arrived").alias("_best"))
+    return newest.select(key, *[F.col(f"_best.{c}").alias(c) for c in ranked]).select(*columns)

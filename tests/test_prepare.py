@@ -54,6 +54,8 @@ def test_versions_are_shuffled_and_sorted_once(spark):
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     newest = plan(latest_versions(rows))
     assert newest.count("Exchange hashpartitioning") == newest.count("Sort [") == 1
+    merged = plan(upsert(latest_versions(rows), rows))
+    assert merged.count("Exchange hashpartitioning") == merged.count("Sort [") == 2
 
 
 def test_rows_are_not_sorted_into_partition_folders(spark, tmp_path):
