@@ -68,17 +68,19 @@ def fit_linear_svm(df: DataFrame, features: list[str], label: str = "label", cos
         weighted = collapse(df, features, label)
     else:
         weighted = df.groupBy(*features, label).agg(F.sum(weight).cast("double").alias("weight"))
+    weighted = weighted.cache()
     stats = weighted.agg(F.sum("weight").alias("n"), F.count(F.lit(1)).alias("tuples"),
                          F.min(label).alias("lo"), F.max(label).alias("hi")).first()
-    # Iterations cost one job each; keep as few partitions as the tuple count needs.
-    weighted = weighted.coalesce(max(1, -(-stats.tuples // ROWS_PER_PARTITION))).cache()
     encoder = fit_indicators(weighted, features)
     if stats.lo == stats.hi:
         weighted.unpersist()
         return LinearSvm(features, encoder, None, int(stats.lo))
     svc = LinearSVC(featuresCol="features", labelCol=label, weightCol="weight", regParam=1.0 / (cost * stats.n),
                     standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    encoded = encoder.transform(weighted).select("features", label, "weight").cache()
+    # Iterations cost one job each; keep as few partitions as the tuple count needs. They are shuffled,
+    # not merged, or one task would aggregate the tuples of many.
+    placed = weighted.repartition(max(1, -(-stats.tuples // ROWS_PER_PARTITION)), *features)
+    encoded = encoder.transform(placed).select("features", label, "weight").cache()
     model = svc.fit(encoded)
     encoded.unpersist()
     weighted.unpersist()

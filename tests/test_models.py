@@ -233,6 +233,20 @@ def test_indicator_columns_carry_no_level_names(spark):
         assert len({tuple(v.indices) for v in vectors.values()}) == 3_001
 
 
+def plan_of_fit(monkeypatch, fit):
+    """The plan of the rows that an SVM is fitted on."""
+    from pyspark.ml.classification import LinearSVC
+    plans, original = [], LinearSVC.fit
+    monkeypatch.setattr(LinearSVC, "fit", lambda self, df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or original(self, df))
+    fit()
+    return plans[0]
+
+
+def test_linear_fit_gets_rows_that_were_shuffled_into_its_partitions(spark, monkeypatch):
+    """A task that merges partitions would aggregate the tuples of all of them."""
+    assert "Coalesce" not in plan_of_fit(monkeypatch, lambda: fit_linear_svm(planted(spark), ["vendor", "industry"]))
+
+
 @pytest.mark.slow
 def test_year_ahead_models_beat_majority_share(spark, sf01):
     from spendlens.plans.vaccine import vaccine_model_comparison
