@@ -2,22 +2,24 @@
 (Rahimi and Recht, 2007) and a linear SVM.
 
 With one indicator per level, the random projection of a row is the sum of one Gaussian
-vector per active level, so features are built from a small per-level table joined to the
-rows. Gaussians come from hashes of (seed, feature, level, dimension) via Box-Muller, so
-they are the same on every executor and every run, with no random state to ship. A level
-not seen in training contributes nothing, like an all-zero indicator block."""
+vector per active level. Gaussians come from hashes of (seed, feature, level, dimension) via
+Box-Muller, so they are the same on every executor and every run, and each row's are worked out
+where the row is: no projection is stored, joined or shuffled. A level not seen in training
+contributes nothing, like an all-zero indicator block."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.ml.svm import ROWS_PER_PARTITION
+# Distinct feature tuples per partition when fitting. A projected one takes 2 KB.
+ROWS_PER_PARTITION = 10_000
 
 _TWO_52 = float(2 ** 52)
 
@@ -35,41 +37,36 @@ def _gaussian(seed: int, feature: str, level: Column, dim: Column) -> Column:
 
 @dataclass
 class FourierMap:
-    """Per-feature level tables of projection vectors plus the phase vector."""
+    """Random features whose inner products approximate exp(-gamma * |x - x'|^2), and the levels of each
+    input that training saw."""
 
     features: list[str]
-    tables: dict[str, DataFrame]
+    levels: dict[str, DataFrame]
     dims: int
     gamma: float
     seed: int
 
-    def transform(self, df: DataFrame, output: str = "rff") -> DataFrame:
-        zeros = F.array_repeat(F.lit(0.0), self.dims)
-        out = df
-        total = None
-        for f in self.features:
-            out = out.join(self.tables[f], out[f] == self.tables[f]["_level"], "left").drop("_level")
-            vec = F.coalesce(F.col(f"_w_{f}"), zeros)
-            total = vec if total is None else F.zip_with(total, vec, lambda a, b: a + b)
-        d = F.sequence(F.lit(0), F.lit(self.dims - 1))
-        phase = F.transform(d, lambda i: 2.0 * math.pi * _uniform(F.lit(self.seed), F.lit("phase"), i))
+    def project(self, levels: dict[str, Column]) -> Column:
+        """The feature vector of a row with these levels. A null has no part in it."""
+        sd = math.sqrt(2.0 * self.gamma)
         scale = math.sqrt(2.0 / self.dims)
-        projected = F.zip_with(total, phase, lambda w, b: F.cos(w + b) * scale)
-        return out.withColumn(output, array_to_vector(projected)).drop(*[f"_w_{f}" for f in self.features])
 
+        def entry(i: Column) -> Column:
+            parts = [F.when(level.isNotNull(), _gaussian(self.seed, f, level, i) * sd).otherwise(0.0)
+                     for f, level in levels.items()]
+            return F.cos(reduce(Column.__add__, parts) + 2.0 * math.pi * _uniform(F.lit(self.seed), F.lit("phase"), i)) * scale
+
+        return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(self.dims - 1)), entry))
 
-def fit_fourier_map(train: DataFrame, features: list[str], dims: int = 256, gamma: float = 0.5,
-                    seed: int = 11) -> FourierMap:
-    """Projection vectors for every level seen in training: N(0, 2*gamma) entries, so inner
-    products of the mapped rows approximate exp(-gamma * |x - x'|^2)."""
-    sd = math.sqrt(2.0 * gamma)
-    d = F.sequence(F.lit(0), F.lit(dims - 1))
-    tables = {}
-    for f in features:
-        levels = train.select(F.col(f).alias("_level")).where(F.col("_level").isNotNull()).distinct()
-        tables[f] = levels.select("_level", F.transform(d, lambda i: _gaussian(seed, f, F.col("_level"), i) * sd)
-                                  .alias(f"_w_{f}"))
-    return FourierMap(features, tables, dims, gamma, seed)
+    def transform(self, df: DataFrame, output: str = "rff") -> DataFrame:
+        """Rows with their feature vectors, in which levels that training didn't see have no part."""
+        out = df
+        for f in self.features:
+            out = out.join(self.levels[f], out[f] == self.levels[f][f"_seen_{f}"], "left")
+        # A fixed number of partitions: the rows are narrow, but each takes a while to project.
+        spread = out.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *self.features)
+        seen = {f: F.col(f"_seen_{f}") for f in self.features}
+        return spread.withColumn(output, self.project(seen)).drop(*[f"_seen_{f}" for f in self.features])
 
 
 @dataclass
@@ -98,12 +95,14 @@ def fit_kernel_svm(train: DataFrame, features: list[str], label: str = "label",
     """Fit on distinct (features, label) tuples weighted by row counts."""
     weighted = train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("weight")).cache()
     stats = weighted.agg(F.sum("weight").alias("n"), F.min(label).alias("lo"), F.max(label).alias("hi")).first()
-    fourier = fit_fourier_map(weighted, features, dims, gamma, seed)
+    levels = {f: train.select(F.col(f).alias(f"_seen_{f}")).dropna().distinct() for f in features}
+    fourier = FourierMap(features, levels, dims, gamma, seed)
     if stats.lo == stats.hi:
         return KernelSvm(fourier, None, int(stats.lo))
-    # Iterations cost one job each; keep as few partitions as the tuple count needs.
-    parts = max(1, -(-weighted.count() // ROWS_PER_PARTITION))
-    mapped = fourier.transform(weighted).select("rff", label, "weight").coalesce(parts).cache()
+    # Iterations cost one job each; keep as few partitions as the tuple count needs. Training saw all its
+    # levels, so tuples are shuffled into them once, narrow as they are, and projected there.
+    placed = weighted.repartition(max(1, -(-weighted.count() // ROWS_PER_PARTITION)), *features)
+    mapped = placed.select(fourier.project({f: F.col(f) for f in features}).alias("rff"), label, "weight").cache()
     svc = LinearSVC(featuresCol="rff", labelCol=label, weightCol="weight", regParam=1.0 / (cost * stats.n),
                     standardization=False, maxIter=max_iter, tol=tol)
     model = svc.fit(mapped)

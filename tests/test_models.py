@@ -247,6 +247,21 @@ def test_linear_fit_gets_rows_that_were_shuffled_into_its_partitions(spark, monk
     assert "Coalesce" not in plan_of_fit(monkeypatch, lambda: fit_linear_svm(planted(spark), ["vendor", "industry"]))
 
 
+def test_kernel_fit_projects_rows_where_they_were_shuffled_to(spark, monkeypatch):
+    """A task that merges the partitions of joins would sort the wide rows of all of them."""
+    plan = plan_of_fit(monkeypatch, lambda: fit_kernel_svm(planted(spark), ["vendor", "industry"]))
+    assert "Coalesce" not in plan and "Join" not in plan
+
+
+def test_kernel_scores_levels_that_training_lacked(spark):
+    rows = planted(spark).withColumn("industry", F.when(F.col("industry") != "I3", F.col("industry")))
+    model = fit_kernel_svm(rows, ["vendor", "industry"])
+    asked = [("V1", "new"), ("V1", None), ("V2", "I0"), ("V2", "new"), ("V2", None)]
+    got = {(r.vendor, r.industry): r.predicted for r in model.predict(spark.createDataFrame(asked, "vendor string, industry string")).collect()}
+    assert got.keys() == set(asked) and got["V2", "I0"] == 1
+    assert got["V1", "new"] == got["V1", None] and got["V2", "new"] == got["V2", None]
+
+
 @pytest.mark.slow
 def test_year_ahead_models_beat_majority_share(spark, sf01):
     from spendlens.plans.vaccine import vaccine_model_comparison
