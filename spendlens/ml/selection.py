@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 SHADOW_PREFIX = "shadow_"
 ROWS_PER_RUN_PARTITION = 250_000
 FOLDS = 5
+# Numbers of levels that every executor may hold at once.
+SMALL_NUMBERS = 1_000_000
 
 
 @dataclass
@@ -57,16 +59,26 @@ def binomial_lower(hits: int, runs: int) -> float:
     return sum(math.comb(runs, i) for i in range(0, hits + 1)) / 2 ** runs
 
 
-def number_levels(rows: DataFrame, column: str, prior: float, smoothing: float = 2.0) -> DataFrame:
-    """The rows with `column` as a number: the positive rate of its level among the rows of the other
-    folds, drawn towards the prior. A level that no other fold has gets the prior."""
-    counts = rows.groupBy(column, "fold").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+def level_numbers(rows: DataFrame, columns: list[str], prior: float, smoothing: float = 2.0) -> DataFrame:
+    """(column, level, fold, number): the positive rate of each level of each column among the rows of the
+    other folds, drawn towards the prior. A level that no other fold has gets the prior."""
+    levels = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in columns]))
+    counts = rows.select("label", "fold", levels).groupBy("column", "level", "fold").agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
     # One entry for each fold at most.
-    whole = counts.groupBy(column).agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"),
-                                       F.collect_list(F.struct("fold", "pos", "n")).alias("folds"))
+    whole = counts.groupBy("column", "level").agg(F.sum("pos").alias("all_pos"), F.sum("n").alias("all_n"),
+                                                  F.collect_list(F.struct("fold", "pos", "n")).alias("folds"))
     rate = (F.col("all_pos") - F.col("pos") + smoothing * prior) / (F.col("all_n") - F.col("n") + smoothing)
-    numbers = whole.select(column, "all_pos", "all_n", F.inline("folds")).select(column, "fold", rate.alias("number"))
-    return rows.join(numbers, [column, "fold"]).withColumn(column, F.col("number")).drop("number").select(*rows.columns)
+    return whole.select("column", "level", "all_pos", "all_n", F.inline("folds")).select("column", "level", "fold", rate.alias("number"))
+
+
+def number_levels(rows: DataFrame, columns: list[str], numbers: DataFrame, small: bool) -> DataFrame:
+    """The rows with each level of `columns` replaced by its number. If the numbers are `small`, every
+    executor gets them and the rows stay where they are."""
+    out = rows
+    for c in columns:
+        own = numbers.where(F.col("column") == c).select(F.col("level").alias(c), "fold", "number")
+        out = out.join(F.broadcast(own) if small else own, [c, "fold"]).withColumn(c, F.col("number")).drop("number")
+    return out.select(*rows.columns)
 
 
 def _shuffler(columns: list[str], seed: int):
@@ -128,28 +140,32 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
     indexed = indexed.withColumn("fold", F.pmod(F.xxhash64("_row", F.lit(seed)), F.lit(FOLDS))).checkpoint(eager=True)
     prior = indexed.agg(F.avg("label")).first()[0] or 0.0
     numbered = indexed.withColumns({f"level_{f}": F.col(f) for f in features})
-    for f in features:
-        numbered = number_levels(numbered, f, prior)
-    numbered = numbered.checkpoint(eager=True)
-    # Several forests share the cores, so each run's rows use few partitions.
+    numbers = level_numbers(numbered, features, prior).cache()
+    # Shadows have the levels of their features, each in any fold.
+    small = numbers.select("column", "level").distinct().count() * FOLDS <= SMALL_NUMBERS
+    numbered = number_levels(numbered, features, numbers, small).checkpoint(eager=True)
+    numbers.unpersist()
+    # Several forests share the cores, so each run's rows use few partitions. The more those are, the fewer
+    # forests grow at once, as each keeps all rows in memory.
     partitions = partitions or max(1, -(-indexed.count() // ROWS_PER_RUN_PARTITION))
+    at_once = max(1, -(-2 * spark.sparkContext.defaultParallelism // partitions))
     state = _State(features, {f: 0 for f in features}, {f: 0 for f in features}, {f: "Tentative" for f in features})
     threshold = alpha / len(features)
     first_batch = next(n for n in range(1, max_runs + 1) if 2 * 0.5 ** n < threshold) if max_runs else 0
 
     def one_run(run: int, active: list[str]) -> dict[str, float]:
         shuffled = _with_shadows(numbered, active, run, seed, partitions).cache()
-        data = shuffled
-        for f in active:
-            data = number_levels(data, SHADOW_PREFIX + f, prior)
-        data = data.coalesce(partitions).cache()
-        inputs = active + [SHADOW_PREFIX + f for f in active]
+        shadows = [SHADOW_PREFIX + f for f in active]
+        numbers = level_numbers(shuffled, shadows, prior).cache()
+        inputs = active + shadows
+        data = number_levels(shuffled, shadows, numbers, small).select("label", *inputs)
+        data = (data if small else data.repartition(partitions)).cache()
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
         forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees,
-                                        maxDepth=max_depth, featureSubsetStrategy="sqrt",
+                                        maxDepth=max_depth, featureSubsetStrategy="sqrt", cacheNodeIds=True,
                                         seed=seed + run).fit(assembled)
-        data.unpersist()
-        shuffled.unpersist()
+        for frame in (data, numbers, shuffled):
+            frame.unpersist()
         imp = forest.featureImportances.toArray()
         return dict(zip(inputs, (float(v) for v in imp)))
 
@@ -161,7 +177,7 @@ def shadow_feature_selection(rows: DataFrame, features: list[str], label: str =
             break
         size = first_batch if run == 0 else parallel_runs
         batch = list(range(run + 1, min(max_runs, run + size) + 1))
-        with ThreadPoolExecutor(max_workers=len(batch)) as pool:
+        with ThreadPoolExecutor(max_workers=min(len(batch), at_once)) as pool:
             results = list(pool.map(lambda r: one_run(r, active), batch))
         for r, imp in zip(batch, results):
             shadows = [imp[SHADOW_PREFIX + f] for f in active]

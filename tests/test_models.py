@@ -180,6 +180,31 @@ def test_selection_confirms_signal_and_rejects_constant(spark):
     assert not math.isnan(result.decisions.where(F.col("feature") == "vendor").first().median_importance)
 
 
+def test_selection_numbers_few_levels_without_moving_rows(spark, monkeypatch):
+    """Rows were shuffled for each input of each forest, and one task merged what came out of the joins."""
+    from pyspark.ml.classification import RandomForestClassifier
+
+    class Seen(Exception):
+        pass
+
+    def stop(self, df):
+        raise Seen(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", stop)
+    with pytest.raises(Seen) as seen:
+        shadow_feature_selection(planted(spark), ["vendor", "industry"])
+    assert "BroadcastHashJoin" in str(seen.value)
+    assert "SortMergeJoin" not in str(seen.value) and "Coalesce" not in str(seen.value)
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_a_level_is_numbered_by_the_rows_of_other_folds(spark, small):
+    from spendlens.ml.selection import level_numbers, number_levels
+    rows = spark.createDataFrame([(1, 7, 0, 1.0), (2, 7, 1, 0.0), (3, 7, 1, 1.0), (4, 8, 0, 1.0)], "id int, a long, fold long, label double")
+    got = number_levels(rows, ["a"], level_numbers(rows, ["a"], 0.5), small)
+    assert {r.id: r.a for r in got.collect()} == {1: 2 / 4, 2: 2 / 3, 3: 2 / 3, 4: 0.5}
+
+
 @pytest.mark.slow
 def test_selection_finds_a_signal_that_only_rare_levels_hold(spark):
     rng = random.Random(4)
